@@ -19,6 +19,23 @@ from fareline.operators.trips import broadcast_if_small
 SEGMENT_TABLE_BROADCAST_ROWS = 2_000_000
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` where null matches null (``<=>``), keeping one copy of ``cols``.
+
+    Spark plans ``<=>`` keys as ordinary hash or sort-merge join keys.
+    """
+    if not cols:
+        raise ValueError("join_null_safe needs at least one column")
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
 def running_max(df: DataFrame, value: str | Column, order: list[str], segment: str,
                 partition: list[str] | None = None, exclusive: bool = True,
                 output: str = "running_max") -> DataFrame:
@@ -43,19 +60,30 @@ def running_max(df: DataFrame, value: str | Column, order: list[str], segment: s
            .drop("_scan_segmax"))
     seg = broadcast_if_small(seg, SEGMENT_TABLE_BROADCAST_ROWS)
 
-    out = local.join(seg, [*partition, segment], "left")
+    out = join_null_safe(local, seg, [*partition, segment], "left")
     return (out.withColumn(output, F.greatest("_scan_local", "_scan_before"))
             .drop("_scan_value", "_scan_local", "_scan_before"))
 
 
 def range_segments(df: DataFrame, order: list[str], partition: list[str] | None = None,
                    segments: int | None = None, output: str = "_segment") -> DataFrame:
-    """Cut rows into balanced, order-preserving segments by range partitioning.
+    """Cut rows into balanced, order-preserving segments.
 
-    The segment is the partition index after ``repartitionByRange`` on the
-    partition and order columns, so it never decreases along the order and
-    each segment holds about the same number of rows, however skewed the keys.
+    Boundaries are approximate quantiles of the leading order column, computed
+    once (a bounded list of ``segments - 1`` values) and applied as literals,
+    so every use of the segment column agrees and a hot stretch of the order
+    is split across segments. The segment never decreases along the order.
+    ``partition`` is accepted for symmetry; segments are shared by partitions.
     """
     n = segments or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*(partition or []), *order]
-    return df.repartitionByRange(n, *keys).withColumn(output, F.spark_partition_id())
+    lead = F.col(order[0])
+    dtype = dict(df.dtypes)[order[0]]
+    key = F.unix_micros(lead.cast("timestamp")) if dtype.startswith("timestamp") else lead
+    df = df.withColumn("_segment_key", key.cast("double"))
+    probabilities = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile("_segment_key", probabilities, 0.001))) if n > 1 else []
+    if not bounds:
+        return df.withColumn(output, F.lit(0)).drop("_segment_key")
+    edges = F.array(*[F.lit(float(b)) for b in bounds])
+    segment = F.size(F.filter(edges, lambda b: b <= F.col("_segment_key")))
+    return df.withColumn(output, segment).drop("_segment_key")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import exact_sum, micros, tumbling_start_micros
-from fareline.operators.scans import running_max
+from fareline.operators.scans import join_null_safe, running_max
 
 _US = 1_000_000
 _DAY_US = 86_400 * _US
@@ -30,47 +30,73 @@ def tumbling_counts(df: DataFrame, time_col: str, width_seconds: int, key: str,
                           key, *[a for a in grouped.columns if a not in ("_w", key)])
 
 
-def gap_sessions(df: DataFrame, time_col: str, key: str, gap_seconds: int = 300,
-                 per_key: bool = False, out_type: str = "timestamp_ntz",
-                 count_as: str = "num_trips") -> DataFrame:
-    """Gap sessions: maximal runs of events each at most ``gap`` after the previous.
-
-    A session spans [first event, last event + gap]; an event exactly one gap
-    after the previous one still joins. With ``per_key`` sessions are built per
-    ``key``; otherwise they span all keys and rows are counted per key within
-    each session.
+def session_buckets(df: DataFrame, time_col: str, key: str, gap_seconds: int = 300) -> DataFrame:
+    """Per gap-wide bucket and key: event count, first and last event time (microseconds).
 
-    Events are summarised per gap-wide bucket first (a bucket cannot hold a
-    session break), so the ordered work runs on bucket summaries whose number
-    is bounded by the time span, not by the number of events. Linking buckets
-    uses the two-level running maximum with one segment per day.
+    Two events in one bucket are less than a gap apart, so a bucket never holds
+    a session break; sessions can be built from these summaries alone. The
+    aggregate runs map-side first, so a hot key collapses before the shuffle.
     """
     gap = gap_seconds * _US
     t = micros(time_col)
     events = df.select(t.alias("_t"), F.col(key).alias(key)).where(F.col("_t").isNotNull())
-    per_bucket_key = (events.groupBy(F.floor(F.col("_t") / F.lit(gap)).alias("_b"), key)
-                      .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"),
-                           F.max("_t").alias("_last")))
+    return (events.groupBy(F.floor(F.col("_t") / F.lit(gap)).alias("bucket"), key)
+            .agg(F.count(F.lit(1)).alias("n"), F.min("_t").alias("first_us"),
+                 F.max("_t").alias("last_us")))
+
+
+def merge_buckets(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two bucket summaries of the same key column."""
+    key = [c for c in a.columns if c not in ("bucket", "n", "first_us", "last_us")]
+    return (a.unionByName(b).groupBy("bucket", *key)
+            .agg(F.sum("n").alias("n"), F.min("first_us").alias("first_us"),
+                 F.max("last_us").alias("last_us")))
+
+
+def sessions_from_buckets(per_bucket_key: DataFrame, key: str, gap_seconds: int = 300,
+                          per_key: bool = False, out_type: str = "timestamp_ntz",
+                          count_as: str = "num_trips") -> DataFrame:
+    """Gap sessions from bucket summaries (see :func:`gap_sessions`)."""
+    gap = gap_seconds * _US
     scope = [key] if per_key else []
-    buckets = (per_bucket_key.groupBy(*scope, "_b")
-               .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-               .withColumn("_day", F.floor(F.col("_b") * F.lit(gap) / F.lit(_DAY_US))))
-    # Last event time before each bucket, then a session starts where the gap is exceeded.
-    linked = running_max(buckets, "_last", ["_b"], "_day", scope, exclusive=True,
+    buckets = (per_bucket_key.groupBy(*scope, "bucket")
+               .agg(F.min("first_us").alias("_first"), F.max("last_us").alias("_last"))
+               .withColumn("_day", F.floor(F.col("bucket") * F.lit(gap) / F.lit(_DAY_US))))
+    # Last event time before each bucket; a session starts where the gap is exceeded.
+    linked = running_max(buckets, "_last", ["bucket"], "_day", scope, exclusive=True,
                          output="_prev_last")
     linked = linked.withColumn(
         "_start_b",
         F.when(F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > F.lit(gap)),
-               F.col("_b")))
-    linked = running_max(linked, "_start_b", ["_b"], "_day", scope, exclusive=False,
+               F.col("bucket")))
+    linked = running_max(linked, "_start_b", ["bucket"], "_day", scope, exclusive=False,
                          output="_session")
     bounds = (linked.groupBy(*scope, "_session")
               .agg(F.min("_first").alias("_s_first"), F.max("_last").alias("_s_last")))
-    bucket_session = linked.select(*scope, "_b", "_session")
-    counts = (per_bucket_key.join(bucket_session, [*scope, "_b"])
-              .groupBy(key, "_session").agg(F.sum("_n").alias(count_as)))
-    out = counts.join(bounds, [*scope, "_session"])
+    bucket_session = linked.select(*scope, "bucket", "_session")
+    counts = (join_null_safe(per_bucket_key, bucket_session, [*scope, "bucket"])
+              .groupBy(key, "_session").agg(F.sum("n").alias(count_as)))
+    out = join_null_safe(counts, bounds, [*scope, "_session"])
     return out.select(
         F.timestamp_micros("_s_first").cast(out_type).alias("window_start"),
         F.timestamp_micros(F.col("_s_last") + F.lit(gap)).cast(out_type).alias("window_end"),
         F.col(key), F.col(count_as).cast("bigint").alias(count_as))
+
+
+def gap_sessions(df: DataFrame, time_col: str, key: str, gap_seconds: int = 300,
+                 per_key: bool = False, out_type: str = "timestamp_ntz",
+                 count_as: str = "num_trips") -> DataFrame:
+    """Gap sessions: maximal runs of events each at most ``gap`` after the previous.
+
+    A session spans [first event, last event + gap]; an event exactly one gap
+    after the previous one still joins. With ``per_key`` sessions are built per
+    ``key``; otherwise they span all keys and rows are counted per key within
+    each session.
+
+    Events are summarised per gap-wide bucket first, so the ordered work runs
+    on bucket summaries whose number is bounded by the time span, not by the
+    number of events. Linking buckets uses the two-level running maximum with
+    one segment per day, so no task orders more than a day of buckets.
+    """
+    return sessions_from_buckets(session_buckets(df, time_col, key, gap_seconds), key,
+                                 gap_seconds, per_key, out_type, count_as)
