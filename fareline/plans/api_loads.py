@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.nested import child_tables, flatten_structs
-from fareline.session import scratch_path
+from fareline.session import job, scratch_path
 from fareline.sinks import tables as T
 from fareline.sources import api_pages as A
 from fareline.sources.tables import read_table
@@ -70,6 +70,7 @@ def load_log(pages: DataFrame) -> DataFrame:
                       status.alias("status"), "started_at", "finished_at")
 
 
+@job
 def api_load_log(spark: SparkSession, root: str) -> DataFrame:
     """The load log of every recorded run."""
     return load_log(_pages(spark, root))
@@ -93,6 +94,7 @@ def trip_tables(pages: DataFrame) -> dict[str, DataFrame]:
     return {"trips": flat, "trips__fare_breakdown__extras": child}
 
 
+@job
 def load_trip_api(spark: SparkSession, root: str, run_id: str | None,
                   warehouse: str | None) -> tuple[str, str]:
     warehouse = (warehouse or scratch_path(spark, "api-warehouse")).rstrip("/")
@@ -107,6 +109,7 @@ def load_trip_api(spark: SparkSession, root: str, run_id: str | None,
     return warehouse, run_id
 
 
+@job
 def trip_api_replace_load(spark: SparkSession, root: str, run_id: str | None = None,
                           warehouse: str | None = None) -> DataFrame:
     """Load one run of the trips API into a table, replacing the previous load."""
@@ -114,6 +117,7 @@ def trip_api_replace_load(spark: SparkSession, root: str, run_id: str | None = N
     return spark.read.parquet(f"{warehouse}/trips").drop("_load_id")
 
 
+@job
 def trip_api_fare_extras(spark: SparkSession, root: str, run_id: str | None = None,
                          warehouse: str | None = None) -> DataFrame:
     """Child table of the trips API: one row per fare_breakdown extras item."""
@@ -140,6 +144,7 @@ def book_tables(pages: DataFrame, load_id: str) -> dict[str, DataFrame]:
     return out
 
 
+@job
 def book_docs_flat(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """The parent books table: one row per distinct work key, objects flattened."""
     pages = _pages(spark, root)
@@ -147,6 +152,7 @@ def book_docs_flat(spark: SparkSession, root: str, run_id: str | None = None) ->
     return book_tables(A.run_pages(pages, A.BOOKS_ENDPOINT, run_id), run_id)["books"]
 
 
+@job
 def book_child_lists(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Every scalar-list child table of the book docs, one row per list item."""
     pages = _pages(spark, root)
@@ -161,6 +167,7 @@ def book_child_lists(spark: SparkSession, root: str, run_id: str | None = None)
     return out
 
 
+@job
 def book_edition_rows(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """The nested editions child table: one row per edition document of each book."""
     pages = _pages(spark, root)
@@ -169,6 +176,7 @@ def book_edition_rows(spark: SparkSession, root: str, run_id: str | None = None)
     return tables["books__editions__docs"].select("parent_key", "position", "key", "title")
 
 
+@job
 def book_api_to_tables(spark: SparkSession, root: str, run_id: str | None = None,
                        warehouse: str | None = None) -> DataFrame:
     """Load one book-search run as linked tables (replacing earlier loads); row counts."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fareline.functions.columns import exact_avg, exact_sum, ntz_literal
 from fareline.operators import checks as C
 from fareline.operators.trips import dedupe, label_payment, staging_trips
-from fareline.session import scratch_path
+from fareline.session import job, scratch_path
 from fareline.sinks import tables as T
 from fareline.sources.tables import read_table, scan_month_range, report_missing
 
@@ -119,6 +119,7 @@ def staged_rows(yellow: DataFrame, green: DataFrame, payment_types: DataFrame,
     return labelled.select(*STAGED_COLUMNS)
 
 
+@job
 def read_sources(spark: SparkSession, root: str):
     return (read_table(spark, root, "yellow_trips"), read_table(spark, root, "green_trips"),
             read_table(spark, root, "payment_types"))
@@ -128,6 +129,7 @@ def staged_checks(staged: DataFrame) -> DataFrame:
     return C.run_checks(staged, [C.not_null("pickup_datetime"), C.not_empty()])
 
 
+@job
 def stage_window(spark: SparkSession, root: str, start, end, wh: Warehouse,
                  label_on: str = "payment_type") -> DataFrame:
     """Rebuild the staged table's window; returns the staged rows of the window."""
@@ -148,6 +150,7 @@ def stage_window(spark: SparkSession, root: str, start, end, wh: Warehouse,
     return staged.select(*STAGED_COLUMNS)
 
 
+@job
 def stage_all(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Full refresh of the staged table from every raw trip."""
     rows = staged_rows(*read_sources(spark, root))
@@ -200,6 +203,7 @@ def report_all(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion
 
+@job
 def ingest_window(spark: SparkSession, root: str, start, end, wh: Warehouse) -> DataFrame:
     """Append the raw monthly rows of the window's months to the ingestion table."""
     scan = scan_month_range(spark, root, start, end)
@@ -208,6 +212,7 @@ def ingest_window(spark: SparkSession, root: str, start, end, wh: Warehouse) ->
     return spark.read.parquet(wh.ingestion)
 
 
+@job
 def run_window(spark: SparkSession, root: str, start, end, wh: Warehouse) -> DataFrame:
     """The whole incremental run for one window: ingest, stage, report, check."""
     ingest_window(spark, root, start, end, wh)
@@ -221,12 +226,14 @@ DEFAULT_START = "2024-03-01"
 DEFAULT_END = "2024-04-01"
 
 
+@job
 def stage_trips_window(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
                        warehouse: str | None = None) -> DataFrame:
     """Staged trips of a half-open pickup window, replacing that window in the staged table."""
     return stage_window(spark, root, start, end, Warehouse(spark, warehouse))
 
 
+@job
 def daily_trips_report(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
                        warehouse: str | None = None) -> DataFrame:
     """Daily report rows for the window's days, refreshed from the window's staged trips."""
@@ -235,18 +242,21 @@ def daily_trips_report(spark: SparkSession, root: str, start=DEFAULT_START, end=
     return report_window(spark, wh, start, end)
 
 
+@job
 def elt_window_run(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END,
                    warehouse: str | None = None) -> DataFrame:
     """Ingest, stage, report and check one run window; returns the window's report rows."""
     return run_window(spark, root, start, end, Warehouse(spark, warehouse))
 
 
+@job
 def stage_trips_full_refresh(spark: SparkSession, root: str,
                              warehouse: str | None = None) -> DataFrame:
     """Rebuild the whole staged table from every raw trip of both types."""
     return stage_all(spark, root, Warehouse(spark, warehouse))
 
 
+@job
 def daily_report_full_refresh(spark: SparkSession, root: str,
                               warehouse: str | None = None) -> DataFrame:
     """Rebuild the whole daily report from all trips in one run."""
@@ -255,6 +265,7 @@ def daily_report_full_refresh(spark: SparkSession, root: str,
     return report_all(spark, wh)
 
 
+@job
 def daily_report_vendor_label(spark: SparkSession, root: str, start=DEFAULT_START,
                               end=DEFAULT_END) -> DataFrame:
     """Daily report whose payment label is joined on the vendor id (the original staging join)."""
@@ -262,12 +273,14 @@ def daily_report_vendor_label(spark: SparkSession, root: str, start=DEFAULT_STAR
     return daily_report(staged)
 
 
+@job
 def staged_trips_checks(spark: SparkSession, root: str, start=DEFAULT_START,
                         end=DEFAULT_END) -> DataFrame:
     """Staged-trips checks of a window: pickup not null, window not empty."""
     return staged_checks(staged_rows(*read_sources(spark, root), start=start, end=end))
 
 
+@job
 def report_checks(spark: SparkSession, root: str) -> DataFrame:
     """Full daily report checks: trip counts and fare totals not negative."""
     return report_checks_of(daily_report(staged_rows(*read_sources(spark, root))))
@@ -277,6 +290,7 @@ def _key_text(cols: list[str]):
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
+@job
 def primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Declared keys of the staged trips and the report that occur more than once."""
     staged = staged_rows(*read_sources(spark, root))
@@ -291,6 +305,7 @@ def primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+@job
 def trips_upsert_merge(spark: SparkSession, root: str, warehouse: str | None = None,
                        target_window=("2024-01-01", "2024-02-01"),
                        batch_window=("2024-01-15", "2024-02-15"),
@@ -305,6 +320,7 @@ def trips_upsert_merge(spark: SparkSession, root: str, warehouse: str | None = N
     return spark.read.schema(STAGED_SCHEMA).parquet(wh.staged).select(*STAGED_COLUMNS)
 
 
+@job
 def trips_delete_insert(spark: SparkSession, root: str, warehouse: str | None = None,
                         target_window=("2024-01-01", "2024-02-01"),
                         batch_window=("2024-01-10", "2024-01-13"),
@@ -317,3 +333,102 @@ def trips_delete_insert(spark: SparkSession, root: str, warehouse: str | None =
              .withColumn("pickup_date", F.to_date("pickup_datetime")))
     T.delete_insert(batch, wh.staged, "pickup_date")
     return spark.read.schema(STAGED_SCHEMA).parquet(wh.staged).select(*STAGED_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of the staging and report jobs with their default
+# windows, over tables named as the inputs; the test suite runs them on DuckDB.
+
+def _staged_sql(where: str = "", label_on: str = "payment_type") -> str:
+    from fareline.plans.trip_reports import STAGING_ROWS_SQL
+    return f"""
+WITH s AS (SELECT * FROM ({STAGING_ROWS_SQL}) WHERE vendor_id IS NOT NULL {where}),
+d AS (SELECT * FROM s
+      QUALIFY row_number() OVER (PARTITION BY pickup_datetime, dropoff_datetime, vendor_id,
+                                              trip_distance
+                                 ORDER BY taxi_type NULLS LAST, fare_amount NULLS LAST,
+                                          passenger_count NULLS LAST, payment_type NULLS LAST) = 1)
+SELECT d.pickup_datetime, d.dropoff_datetime, d.vendor_id, d.passenger_count, d.trip_distance,
+       d.fare_amount, p.payment_type_name AS payment_type_description, d.taxi_type
+FROM d LEFT JOIN payment_types p ON p.payment_type_id = CAST(d.{label_on} AS BIGINT)
+"""
+
+
+def _window(start: str, end: str) -> str:
+    return (f"AND pickup_datetime >= TIMESTAMP '{start} 00:00:00' "
+            f"AND pickup_datetime < TIMESTAMP '{end} 00:00:00'")
+
+
+def _report_sql(staged: str) -> str:
+    return f"""
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type, payment_type_description,
+       COUNT(*) AS total_trips,
+       CAST(SUM(CAST(ROUND(fare_amount * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0
+         AS total_fare_amount,
+       CAST(SUM(CAST(ROUND(trip_distance * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0
+         / COUNT(trip_distance) AS avg_trip_distance
+FROM ({staged}) GROUP BY 1, 2, 3
+"""
+
+
+STAGE_TRIPS_WINDOW_SQL = _staged_sql(_window(DEFAULT_START, DEFAULT_END))
+STAGE_TRIPS_ALL_SQL = _staged_sql()
+DAILY_REPORT_WINDOW_SQL = _report_sql(STAGE_TRIPS_WINDOW_SQL)
+DAILY_REPORT_ALL_SQL = _report_sql(STAGE_TRIPS_ALL_SQL)
+DAILY_REPORT_VENDOR_LABEL_SQL = _report_sql(
+    _staged_sql(_window(DEFAULT_START, DEFAULT_END), label_on="vendor_id"))
+
+STAGED_TRIPS_CHECKS_SQL = f"""
+WITH s AS ({STAGE_TRIPS_WINDOW_SQL})
+SELECT 'not_null' AS "check", 'pickup_datetime' AS "column",
+       COUNT(*) FILTER (WHERE pickup_datetime IS NULL) AS violations,
+       COUNT(*) FILTER (WHERE pickup_datetime IS NULL) = 0 AS passed FROM s
+UNION ALL
+SELECT 'not_empty', '*', CASE WHEN COUNT(*) = 0 THEN 1 ELSE 0 END, COUNT(*) > 0 FROM s
+"""
+
+REPORT_CHECKS_SQL = f"""
+WITH r AS ({DAILY_REPORT_ALL_SQL})
+SELECT 'non_negative' AS "check", 'total_trips' AS "column",
+       COUNT(*) FILTER (WHERE total_trips < 0) AS violations,
+       COUNT(*) FILTER (WHERE total_trips < 0) = 0 AS passed FROM r
+UNION ALL
+SELECT 'non_negative', 'total_fare_amount', COUNT(*) FILTER (WHERE total_fare_amount < 0),
+       COUNT(*) FILTER (WHERE total_fare_amount < 0) = 0 FROM r
+"""
+
+PRIMARY_KEY_AUDIT_SQL = f"""
+WITH s AS ({STAGE_TRIPS_ALL_SQL}), r AS ({DAILY_REPORT_ALL_SQL})
+SELECT 'staged_trips' AS table_name,
+       concat_ws('|', coalesce(CAST(pickup_datetime AS VARCHAR), ''),
+                      coalesce(CAST(dropoff_datetime AS VARCHAR), ''),
+                      coalesce(CAST(vendor_id AS VARCHAR), '')) AS key_text,
+       COUNT(*) AS occurrences
+FROM s GROUP BY pickup_datetime, dropoff_datetime, vendor_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'trips_report',
+       concat_ws('|', coalesce(CAST(pickup_date AS VARCHAR), ''), coalesce(taxi_type, ''),
+                      coalesce(payment_type_description, '')),
+       COUNT(*)
+FROM r GROUP BY pickup_date, taxi_type, payment_type_description HAVING COUNT(*) > 1
+"""
+
+TRIPS_UPSERT_MERGE_SQL = f"""
+WITH t AS ({_staged_sql(_window('2024-01-01', '2024-02-01'))}),
+b AS (SELECT pickup_datetime, dropoff_datetime, vendor_id, passenger_count, trip_distance,
+             fare_amount + 1.0 AS fare_amount, payment_type_description, taxi_type
+      FROM ({_staged_sql(_window('2024-01-15', '2024-02-15'))}))
+SELECT * FROM t WHERE NOT EXISTS (
+  SELECT 1 FROM b WHERE b.pickup_datetime = t.pickup_datetime
+    AND b.dropoff_datetime = t.dropoff_datetime AND b.vendor_id = t.vendor_id
+    AND b.trip_distance = t.trip_distance)
+UNION ALL SELECT * FROM b
+"""
+
+TRIPS_DELETE_INSERT_SQL = f"""
+WITH t AS ({_staged_sql(_window('2024-01-01', '2024-02-01'))}),
+b AS (SELECT * FROM ({_staged_sql(_window('2024-01-10', '2024-01-13'))}) WHERE taxi_type = 'green')
+SELECT * FROM t
+WHERE CAST(pickup_datetime AS DATE) NOT IN (SELECT DISTINCT CAST(pickup_datetime AS DATE) FROM b)
+UNION ALL SELECT * FROM b
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareline.session import job
 from fareline.functions.columns import duration_hours, ntz_literal
 from fareline.operators import checks as C
 from fareline.operators.trips import (
@@ -38,6 +39,7 @@ def _ranked(df: DataFrame, order, k: int, name: str, cast: str = "int") -> DataF
     return top.withColumn(name, F.row_number().over(w).cast(cast))
 
 
+@job
 def day_trip_count(spark: SparkSession, root: str, day: str | None = "2024-06-15") -> DataFrame:
     """Yellow trips picked up on one calendar day (all trips when ``day`` is None); one row."""
     trips = _yellow(spark, root)
@@ -48,6 +50,7 @@ def day_trip_count(spark: SparkSession, root: str, day: str | None = "2024-06-15
     return trips.agg(F.count(F.lit(1)).alias("trip_count"))
 
 
+@job
 def longest_trips(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k yellow trips with the longest duration in hours (whole epoch seconds)."""
     cols = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
@@ -59,6 +62,7 @@ def longest_trips(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return _ranked(trips, order, k, "rank").select("rank", *cols, "duration_hours")
 
 
+@job
 def trips_per_zone(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trips per pickup zone name; unmatched ids and null names form one null group."""
     zones = read_table(spark, root, "taxi_zones")
@@ -67,6 +71,7 @@ def trips_per_zone(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_trips")))
 
 
+@job
 def quietest_pickup_zones(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k pickup zones with the fewest trips; ties by name, null name last."""
     counts = trips_per_zone(spark, root)
@@ -74,40 +79,47 @@ def quietest_pickup_zones(spark: SparkSession, root: str, k: int = 5) -> DataFra
     return _ranked(counts, order, k, "rank").select("rank", "Zone", "total_trips")
 
 
+@job
 def zone_enriched_trips(spark: SparkSession, root: str) -> DataFrame:
     """Every yellow trip with its pickup zone, borough and service zone (null when unknown)."""
     return enrich_zones(_yellow(spark, root), read_table(spark, root, "taxi_zones"))
 
 
+@job
 def hourly_zone_revenue_batch(spark: SparkSession, root: str) -> DataFrame:
     """Trips and revenue per pickup zone per clock hour over all yellow trips."""
     return tumbling_counts(_yellow(spark, root), "tpep_pickup_datetime", 3600, "PULocationID",
                            sums={"total_revenue": "total_amount"})
 
 
+@job
 def green_five_minute_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trips per pickup zone per epoch-aligned five-minute window of green pickups."""
     return tumbling_counts(_green(spark, root), "lpep_pickup_datetime", 300, "PULocationID")
 
 
+@job
 def green_hourly_tips(spark: SparkSession, root: str) -> DataFrame:
     """Tip totals per pickup zone per clock hour of green pickups."""
     return tumbling_counts(_green(spark, root), "lpep_pickup_datetime", 3600, "PULocationID",
                            sums={"total_tip": "tip_amount"}, count_as=None)
 
 
+@job
 def green_sessions_global(spark: SparkSession, root: str, gap_seconds: int = 300) -> DataFrame:
     """Gap sessions over all green pickups regardless of zone; trips per zone in each."""
     return gap_sessions(_green(spark, root), "lpep_pickup_datetime", "PULocationID",
                         gap_seconds, per_key=False)
 
 
+@job
 def green_sessions_by_zone(spark: SparkSession, root: str, gap_seconds: int = 300) -> DataFrame:
     """Gap sessions of green pickups computed separately per pickup zone."""
     return gap_sessions(_green(spark, root), "lpep_pickup_datetime", "PULocationID",
                         gap_seconds, per_key=True)
 
 
+@job
 def first_trips_preview(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """The first n yellow trips in a stated total order, numbered from 1."""
     cols = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
@@ -116,11 +128,13 @@ def first_trips_preview(spark: SparkSession, root: str, n: int = 1000) -> DataFr
     return _ranked(trips, cols, n, "row_num", cast="bigint").select("row_num", *cols)
 
 
+@job
 def clean_green_trips(spark: SparkSession, root: str) -> DataFrame:
     """Green trips with publish-safe values (see ``clean_green_fields``)."""
     return clean_green_fields(_green(spark, root))
 
 
+@job
 def table_profile(spark: SparkSession, root: str,
                   tables: tuple[str, ...] = ("yellow_trips", "green_trips")) -> DataFrame:
     """Per table and column: Spark SQL type, row count and non-null count (NaN counts)."""
@@ -141,6 +155,7 @@ def table_profile(spark: SparkSession, root: str,
     return out.select("table_name", "column_name", "data_type", "row_count", "non_null_count")
 
 
+@job
 def out_of_month_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly file: rows, and rows picked up before or after the file's month."""
     parts = []
@@ -159,6 +174,7 @@ def out_of_month_rows(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("pickup") >= F.col("_next")).alias("late_rows"))
 
 
+@job
 def raw_trip_value_checks(spark: SparkSession, root: str) -> DataFrame:
     """Column checks over raw yellow trips in one aggregate pass."""
     checks = [
@@ -171,6 +187,7 @@ def raw_trip_value_checks(spark: SparkSession, root: str) -> DataFrame:
     return C.run_checks(_yellow(spark, root), checks)
 
 
+@job
 def trip_schema_union(spark: SparkSession, root: str) -> DataFrame:
     """All rows of both layouts unioned by name, tagged with taxi type."""
     parts = [df.select(F.lit(t).alias("taxi_type"), *df.columns)
@@ -178,6 +195,7 @@ def trip_schema_union(spark: SparkSession, root: str) -> DataFrame:
     return union_by_name(parts)
 
 
+@job
 def month_range_scan(spark: SparkSession, root: str, start: str = "2024-11-15",
                      end: str = "2025-02-10") -> DataFrame:
     """Rows of every monthly file of both types in a month range; missing months are logged."""
@@ -186,12 +204,14 @@ def month_range_scan(spark: SparkSession, root: str, start: str = "2024-11-15",
     return scan.rows
 
 
+@job
 def normalize_trip_columns(spark: SparkSession, root: str) -> DataFrame:
     """Both layouts on the canonical snake_case schema, repeats kept."""
     return canonical_trips(_yellow(spark, root), "yellow").unionByName(
         canonical_trips(_green(spark, root), "green"))
 
 
+@job
 def dedupe_trips(spark: SparkSession, root: str) -> DataFrame:
     """One deterministic survivor per pickup, dropoff, vendor and distance across both types."""
     survivors = dedupe(staging_trips(_yellow(spark, root), _green(spark, root)))
@@ -199,8 +219,200 @@ def dedupe_trips(spark: SparkSession, root: str) -> DataFrame:
                             "taxi_type", "fare_amount", "passenger_count", "payment_type")
 
 
+@job
 def trips_in_closed_date_range(spark: SparkSession, root: str, start: str = "2024-03-01",
                                end: str = "2024-03-31") -> DataFrame:
     """Normalised trips with start 00:00 <= pickup <= end 00:00 (the original closed bound)."""
     trips = staging_trips(_yellow(spark, root), _green(spark, root))
     return trips.where(F.col("pickup_datetime").between(ntz_literal(start), ntz_literal(end)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of the reports above, over tables named as the inputs;
+# the test suite runs them on DuckDB and compares results. Money sums use the
+# same integer micro-units as ``exact_sum``.
+
+def _micro_sum(col: str) -> str:
+    return f"CAST(SUM(CAST(ROUND({col} * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0"
+
+
+DAY_TRIP_COUNT_SQL = """
+SELECT COUNT(*) AS trip_count FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-06-15 00:00:00'
+  AND tpep_pickup_datetime < TIMESTAMP '2024-06-16 00:00:00'
+"""
+
+LONGEST_TRIPS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY duration_hours DESC, tpep_pickup_datetime, PULocationID,
+                                 DOLocationID, trip_distance, total_amount) AS INTEGER) AS rank,
+         tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance,
+         total_amount, duration_hours
+  FROM (SELECT *, (floor(epoch_us(tpep_dropoff_datetime) / 1000000.0)
+                   - floor(epoch_us(tpep_pickup_datetime) / 1000000.0)) / 3600.0 AS duration_hours
+        FROM yellow_trips))
+WHERE rank <= 20
+"""
+
+TRIPS_PER_ZONE_SQL = """
+SELECT z.Zone AS Zone, COUNT(*) AS total_trips
+FROM yellow_trips t LEFT JOIN taxi_zones z ON CAST(t.PULocationID AS BIGINT) = z.LocationID
+GROUP BY z.Zone
+"""
+
+QUIETEST_ZONES_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_trips, Zone NULLS LAST) AS INTEGER) AS rank,
+         Zone, total_trips
+  FROM (""" + TRIPS_PER_ZONE_SQL + """))
+WHERE rank <= 5
+"""
+
+ZONE_ENRICHED_TRIPS_SQL = """
+SELECT t.*, z.Borough, z.Zone, z.service_zone
+FROM yellow_trips t LEFT JOIN taxi_zones z ON CAST(t.PULocationID AS BIGINT) = z.LocationID
+"""
+
+HOURLY_ZONE_REVENUE_SQL = f"""
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, PULocationID,
+       COUNT(*) AS num_trips, {_micro_sum('total_amount')} AS total_revenue
+FROM yellow_trips GROUP BY 1, 2
+"""
+
+GREEN_FIVE_MINUTE_COUNTS_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us(lpep_pickup_datetime) / 300000000.0) AS BIGINT)
+                      * 300000000) AS window_start,
+       PULocationID, COUNT(*) AS num_trips
+FROM green_trips GROUP BY 1, 2
+"""
+
+GREEN_HOURLY_TIPS_SQL = f"""
+SELECT date_trunc('hour', lpep_pickup_datetime) AS window_start, PULocationID,
+       {_micro_sum('tip_amount')} AS total_tip
+FROM green_trips GROUP BY 1, 2
+"""
+
+GREEN_SESSIONS_GLOBAL_SQL = """
+WITH o AS (
+  SELECT lpep_pickup_datetime AS t, PULocationID,
+         CASE WHEN lag(lpep_pickup_datetime) OVER w IS NULL
+                OR lpep_pickup_datetime - lag(lpep_pickup_datetime) OVER w > INTERVAL 5 MINUTE
+              THEN 1 ELSE 0 END AS starts
+  FROM green_trips WINDOW w AS (ORDER BY lpep_pickup_datetime)),
+g AS (SELECT t, PULocationID,
+             SUM(starts) OVER (ORDER BY t, starts DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM o),
+b AS (SELECT sid, MIN(t) AS ws, MAX(t) + INTERVAL 5 MINUTE AS we FROM g GROUP BY sid)
+SELECT b.ws AS window_start, b.we AS window_end, g.PULocationID, COUNT(*) AS num_trips
+FROM g JOIN b ON g.sid = b.sid GROUP BY 1, 2, 3
+"""
+
+GREEN_SESSIONS_BY_ZONE_SQL = """
+WITH o AS (
+  SELECT lpep_pickup_datetime AS t, PULocationID,
+         CASE WHEN lag(lpep_pickup_datetime) OVER w IS NULL
+                OR lpep_pickup_datetime - lag(lpep_pickup_datetime) OVER w > INTERVAL 5 MINUTE
+              THEN 1 ELSE 0 END AS starts
+  FROM green_trips WINDOW w AS (PARTITION BY PULocationID ORDER BY lpep_pickup_datetime)),
+g AS (SELECT t, PULocationID,
+             SUM(starts) OVER (PARTITION BY PULocationID ORDER BY t, starts DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM o),
+b AS (SELECT PULocationID, sid, MIN(t) AS ws, MAX(t) + INTERVAL 5 MINUTE AS we, COUNT(*) AS n
+      FROM g GROUP BY PULocationID, sid)
+SELECT ws AS window_start, we AS window_end, PULocationID, n AS num_trips FROM b
+"""
+
+FIRST_TRIPS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID,
+                                 DOLocationID, trip_distance, total_amount) AS BIGINT) AS row_num,
+         tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance,
+         total_amount
+  FROM yellow_trips)
+WHERE row_num <= 1000
+"""
+
+OUT_OF_MONTH_ROWS_SQL = """
+SELECT source_file, COUNT(*) AS total_rows,
+       COUNT(*) FILTER (WHERE pickup < ms) AS early_rows,
+       COUNT(*) FILTER (WHERE pickup >= ms + INTERVAL 1 MONTH) AS late_rows
+FROM (SELECT source_file, tpep_pickup_datetime AS pickup,
+             CAST(regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) || '-01' AS TIMESTAMP) AS ms
+      FROM yellow_trips
+      UNION ALL
+      SELECT source_file, lpep_pickup_datetime,
+             CAST(regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) || '-01' AS TIMESTAMP)
+      FROM green_trips)
+GROUP BY source_file
+"""
+
+RAW_TRIP_VALUE_CHECKS_SQL = """
+WITH a AS (
+  SELECT COUNT(*) FILTER (WHERE VendorID IS NULL) AS v1,
+         COUNT(*) FILTER (WHERE passenger_count IS NULL) AS v2,
+         COUNT(*) FILTER (WHERE fare_amount < 0) AS v3,
+         COUNT(*) FILTER (WHERE total_amount < 0) AS v4,
+         COUNT(*) FILTER (WHERE trip_distance <= 0) AS v5,
+         COUNT(*) FILTER (WHERE payment_type NOT IN (0, 1, 2, 3, 4, 5, 6)) AS v6,
+         COUNT(*) FILTER (WHERE store_and_fwd_flag NOT IN ('Y', 'N')) AS v7
+  FROM yellow_trips)
+SELECT 'not_null' AS "check", 'VendorID' AS "column", v1 AS violations, v1 = 0 AS passed FROM a
+UNION ALL SELECT 'not_null', 'passenger_count', v2, v2 = 0 FROM a
+UNION ALL SELECT 'non_negative', 'fare_amount', v3, v3 = 0 FROM a
+UNION ALL SELECT 'non_negative', 'total_amount', v4, v4 = 0 FROM a
+UNION ALL SELECT 'positive', 'trip_distance', v5, v5 = 0 FROM a
+UNION ALL SELECT 'accepted_values', 'payment_type', v6, v6 = 0 FROM a
+UNION ALL SELECT 'accepted_values', 'store_and_fwd_flag', v7, v7 = 0 FROM a
+"""
+
+
+def _clean_int(col: str, default: int) -> str:
+    return (f"CASE WHEN {col} IS NULL OR isnan({col}) OR isinf({col}) THEN {default} "
+            f"ELSE CAST(trunc({col}) AS INTEGER) END")
+
+
+def _clean_double(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL OR isnan({col}) OR isinf({col}) THEN 0.0 ELSE {col} END"
+
+
+CLEAN_GREEN_TRIPS_SQL = f"""
+SELECT strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_datetime,
+       strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_dropoff_datetime,
+       {_clean_int('CAST(PULocationID AS DOUBLE)', 0)} AS PULocationID,
+       {_clean_int('CAST(DOLocationID AS DOUBLE)', 0)} AS DOLocationID,
+       {_clean_int('passenger_count', 1)} AS passenger_count,
+       {_clean_double('trip_distance')} AS trip_distance,
+       {_clean_double('tip_amount')} AS tip_amount,
+       {_clean_double('total_amount')} AS total_amount
+FROM green_trips
+"""
+
+# Both layouts as staging rows (no filter), shared by the staging statements.
+STAGING_ROWS_SQL = """
+SELECT tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       VendorID AS vendor_id, CAST(passenger_count AS INTEGER) AS passenger_count, trip_distance,
+       fare_amount, CAST(payment_type AS INTEGER) AS payment_type, 'yellow' AS taxi_type
+FROM yellow_trips
+UNION ALL
+SELECT lpep_pickup_datetime, lpep_dropoff_datetime, VendorID,
+       CASE WHEN isnan(passenger_count) THEN NULL ELSE CAST(trunc(passenger_count) AS INTEGER) END,
+       trip_distance, fare_amount,
+       CASE WHEN isnan(payment_type) THEN NULL ELSE CAST(trunc(payment_type) AS INTEGER) END,
+       'green'
+FROM green_trips
+"""
+
+DEDUPE_TRIPS_SQL = """
+SELECT pickup_datetime, dropoff_datetime, vendor_id, trip_distance, taxi_type, fare_amount,
+       passenger_count, payment_type
+FROM (""" + STAGING_ROWS_SQL + """)
+QUALIFY row_number() OVER (PARTITION BY pickup_datetime, dropoff_datetime, vendor_id, trip_distance
+                           ORDER BY taxi_type NULLS LAST, fare_amount NULLS LAST,
+                                    passenger_count NULLS LAST, payment_type NULLS LAST) = 1
+"""
+
+TRIPS_IN_CLOSED_RANGE_SQL = """
+SELECT * FROM (""" + STAGING_ROWS_SQL + """)
+WHERE pickup_datetime BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-31 00:00:00'
+"""

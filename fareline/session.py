@@ -7,6 +7,7 @@ temporary folder, so that any executor can read them back after a failure.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,3 +62,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/fareline/{label}-{uuid.uuid4().hex}"
+
+
+def job(fn):
+    """Mark a function of (spark, root, ...) as a job: it runs with the library's
+    session settings (UTC wall clock, adaptive execution, dynamic overwrite)."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        apply_settings(spark)
+        return fn(spark, *args, **kwargs)
+    return run

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fareline.functions.columns import parse_event_time, tumbling_start_micros
 from fareline.operators.scans import range_segments, running_max
 from fareline.operators.windows import merge_buckets, session_buckets, sessions_from_buckets
-from fareline.session import scratch_path
+from fareline.session import job, scratch_path
 from fareline.sinks import tables as T
 from fareline.sources.tables import table_path
 from fareline.streaming import messages as M
@@ -118,6 +118,7 @@ def result_table(state: DataFrame, spec: WindowSpec) -> DataFrame:
 
 # ------------------------------------------------------------------ static equivalents
 
+@job
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "ride_messages"))
 
@@ -272,6 +273,7 @@ def _job_folder(spark, folder, label):
 
 # ------------------------------------------------------------------ registered jobs
 
+@job
 def stream_hourly_revenue(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Hourly trips and revenue per pickup zone over ride messages, kept in a keyed table."""
     folder = _job_folder(spark, folder, "hourly-revenue")
@@ -279,6 +281,7 @@ def stream_hourly_revenue(spark: SparkSession, root: str, folder: str | None = N
     return window_table(spark, folder)
 
 
+@job
 def stream_green_five_minute_counts(spark: SparkSession, root: str,
                                     folder: str | None = None) -> DataFrame:
     """Five-minute trip counts per pickup zone over green-trip messages."""
@@ -287,6 +290,7 @@ def stream_green_five_minute_counts(spark: SparkSession, root: str,
     return window_table(spark, folder)
 
 
+@job
 def stream_green_hourly_tips(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Hourly tip totals per pickup zone over green-trip messages, in their own table."""
     folder = _job_folder(spark, folder, "hourly-tips")
@@ -294,6 +298,7 @@ def stream_green_hourly_tips(spark: SparkSession, root: str, folder: str | None
     return window_table(spark, folder)
 
 
+@job
 def stream_green_sessions_global(spark: SparkSession, root: str,
                                  folder: str | None = None) -> DataFrame:
     """Gap sessions over all green-trip messages; trips per zone in each session."""
@@ -302,6 +307,7 @@ def stream_green_sessions_global(spark: SparkSession, root: str,
     return window_table(spark, folder)
 
 
+@job
 def stream_green_sessions_by_zone(spark: SparkSession, root: str,
                                   folder: str | None = None) -> DataFrame:
     """Gap sessions of green-trip messages per pickup zone."""
@@ -310,6 +316,7 @@ def stream_green_sessions_by_zone(spark: SparkSession, root: str,
     return window_table(spark, folder)
 
 
+@job
 def stream_late_event_audit(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Messages the five-minute green count dropped as late, with the watermark that dropped them."""
     folder = _job_folder(spark, folder, "five-minute-counts")
@@ -317,6 +324,7 @@ def stream_late_event_audit(spark: SparkSession, root: str, folder: str | None =
     return late_table(spark, folder)
 
 
+@job
 def stream_checkpoint_restart(spark: SparkSession, root: str, folder: str | None = None,
                               restarts: int = 2) -> DataFrame:
     """The hourly revenue job stopped and restarted from its checkpoint; the final table."""
@@ -345,11 +353,13 @@ def _copy_job(spark, root, topic, columns, folder, label):
     return appended_table(spark, folder)
 
 
+@job
 def stream_rides_copy(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Ride messages copied into a table with the epoch pickup converted to a timestamp."""
     return _copy_job(spark, root, M.RIDES, ride_copy_columns(), folder, "rides-copy")
 
 
+@job
 def stream_green_rides_copy(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Green-trip messages copied into a table with their eight fields."""
     return _copy_job(spark, root, M.GREEN, green_copy_columns(), folder, "green-copy")
@@ -357,6 +367,7 @@ def stream_green_rides_copy(spark: SparkSession, root: str, folder: str | None =
 
 # ------------------------------------------------------------------ message audits
 
+@job
 def ride_message_decode(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Strict status of every message; non-ok messages are written to a quarantine."""
     folder = _job_folder(spark, folder, "message-quarantine")
@@ -369,6 +380,7 @@ def ride_message_decode(spark: SparkSession, root: str, folder: str | None = Non
     return status
 
 
+@job
 def message_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: messages, undecoded ones, out-of-order arrivals and the
     largest arrival delay beyond event time (seconds)."""
