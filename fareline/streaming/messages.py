@@ -48,10 +48,19 @@ def value_text(value: str = "value") -> Column:
     return F.col(value).cast("string")
 
 
+def object_keys(text: Column) -> Column:
+    """Keys of a JSON object, null when the text is not a JSON object.
+
+    Parsed as a map so that objects holding ``NaN`` (as Python producers write
+    it) still count as objects; a byte-order mark or truncated text does not.
+    """
+    return F.map_keys(F.from_json(text, "map<string,string>"))
+
+
 def classify(messages: DataFrame) -> DataFrame:
     """Strict status per message, first rule that applies: ``not_json`` (not a
     JSON object), ``missing_key``, ``extra_key`` (names are case-sensitive) or ``ok``."""
-    keys = F.json_object_keys(value_text())
+    keys = object_keys(value_text())
     status = F.lit("ok")
     for topic, fields in TOPIC_FIELDS.items():
         expected = F.array(*[F.lit(name) for name, _ in fields])
@@ -88,7 +97,7 @@ def decode(messages: DataFrame, topic: str, keep_meta: bool = True) -> DataFrame
     record = F.from_json(text, ", ".join(f"`{name}` string" for name, _ in fields))
     df = messages.where(F.col("topic") == topic).select(
         *(["topic", "kafka_partition", "kafka_offset", "kafka_timestamp"] if keep_meta else []),
-        F.json_object_keys(text).isNotNull().alias("_is_object"),
+        object_keys(text).isNotNull().alias("_is_object"),
         record.alias("_r"))
     typed = [_typed(F.col("_r").getField(name), dtype).alias(name) for name, dtype in fields]
     df = df.where("_is_object").select(
