@@ -6,7 +6,8 @@ Layers are Parquet tables below a warehouse folder:
 * ``staged_trips`` - clean, deduplicated, payment-labelled trips,
   partitioned by pickup date so a run window replaces only its days;
 * ``trips_report`` - trips, fare total and average distance per pickup date,
-  taxi type and payment description, partitioned by pickup date;
+  taxi type and payment description; it grows with days, not trips, so it is
+  one small table rewritten as a whole;
 * ``check_results`` - every check outcome, appended per run.
 
 Run windows are half-open ``[start, end)`` on pickup time. Staging and report
@@ -41,8 +42,8 @@ REPORT_KEY = ["pickup_date", "taxi_type", "payment_type_description"]
 STAGED_SCHEMA = ("pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, vendor_id int, "
                  "passenger_count int, trip_distance double, fare_amount double, "
                  "payment_type_description string, taxi_type string, pickup_date date")
-REPORT_SCHEMA = ("taxi_type string, payment_type_description string, total_trips bigint, "
-                 "total_fare_amount double, avg_trip_distance double, pickup_date date")
+REPORT_SCHEMA = ("pickup_date date, taxi_type string, payment_type_description string, "
+                 "total_trips bigint, total_fare_amount double, avg_trip_distance double")
 
 
 class Warehouse:
@@ -137,11 +138,12 @@ def stage_window(spark: SparkSession, root: str, start, end, wh: Warehouse,
     rows = rows.withColumn("pickup_date", F.to_date("pickup_datetime"))
     days = window_days(start, end)
     if not (_whole_day(start) and _whole_day(end)):
-        # Partial days: keep the target's rows of those days that lie outside the window.
+        # Partial days: keep the target's rows of those days that lie outside the
+        # window (replace_partitions materialises before overwriting them).
         outside = (T.read_or_empty(spark, wh.staged, STAGED_SCHEMA)
                    .where(F.col("pickup_date").isin(days))
                    .where(~in_window("pickup_datetime", start, end)))
-        rows = T.materialize(outside.unionByName(rows), "staged-window")
+        rows = outside.unionByName(rows)
     T.replace_partitions(rows, wh.staged, "pickup_date", days)
     staged = (spark.read.schema(STAGED_SCHEMA).parquet(wh.staged)
               .where(F.col("pickup_date").isin(days))
@@ -180,23 +182,30 @@ def report_checks_of(report: DataFrame) -> DataFrame:
 
 
 def report_window(spark: SparkSession, wh: Warehouse, start, end) -> DataFrame:
-    """Rebuild the report rows of the window's days from the staged table."""
+    """Rebuild the report rows of the window's days from the staged table.
+
+    The report keeps its rows of other days; the window's days get exactly the
+    new rows, so a day that lost its input loses its report rows.
+    """
     if not (_whole_day(start) and _whole_day(end)):
         raise ValueError("report windows must be whole days")
     days = window_days(start, end)
     staged = (spark.read.schema(STAGED_SCHEMA).parquet(wh.staged)
               .where(F.col("pickup_date").isin(days)))
-    T.replace_partitions(daily_report(staged), wh.report, "pickup_date", days)
+    kept = (T.read_or_empty(spark, wh.report, REPORT_SCHEMA)
+            .where(~F.col("pickup_date").isin(days)))
+    merged = T.materialize(kept.unionByName(daily_report(staged)), "report")
+    T.replace_table(merged, wh.report)
     report = (spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
-              .where(F.col("pickup_date").isin(days)).select(*REPORT_COLUMNS))
+              .where(F.col("pickup_date").isin(days)))
     wh.record_checks(report_checks_of(report), "trips_report")
     return report
 
 
 def report_all(spark: SparkSession, wh: Warehouse) -> DataFrame:
     staged = spark.read.schema(STAGED_SCHEMA).parquet(wh.staged)
-    T.replace_table(daily_report(staged), wh.report, partition_by=["pickup_date"])
-    report = spark.read.schema(REPORT_SCHEMA).parquet(wh.report).select(*REPORT_COLUMNS)
+    T.replace_table(daily_report(staged), wh.report)
+    report = spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
     wh.record_checks(report_checks_of(report), "trips_report")
     return report
 

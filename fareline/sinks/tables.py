@@ -99,17 +99,17 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     window's length (days of a run window), so it is built on the driver.
     """
     spark = df.sparkSession
+    if window_values:
+        # Computed once; the days it holds are then read from the written copy.
+        df = materialize(df, "window-rows")
     (clustered(df, [partition_col]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
     if window_values:
-        # Read back only the window's partitions (pruned), not the input again.
-        written = (spark.read.schema(df.schema).parquet(path).where(F.col(partition_col).isin(list(window_values)))
-                   .select(partition_col).distinct())
-        present = {r[0] for r in written.collect()}
+        present = {str(r[0]) for r in df.select(partition_col).distinct().collect()}
         body = StructType([f for f in df.schema.fields if f.name != partition_col])
         empty = spark.createDataFrame([], body)
         for value in window_values:
-            if value not in present:
+            if str(value) not in present:
                 empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
