@@ -14,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.operators.trips import broadcast_if_small
-
-SEGMENT_TABLE_BROADCAST_ROWS = 2_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str],
@@ -58,8 +55,8 @@ def running_max(df: DataFrame, value: str | Column, order: list[str], segment: s
                .rowsBetween(Window.unboundedPreceding, -1))
     seg = (seg.withColumn("_scan_before", F.max("_scan_segmax").over(earlier))
            .drop("_scan_segmax"))
-    seg = broadcast_if_small(seg, SEGMENT_TABLE_BROADCAST_ROWS)
-
+    # One row per segment: adaptive execution sees its real size after the
+    # aggregate and broadcasts it, without an extra job to count it first.
     out = join_null_safe(local, seg, [*partition, segment], "left")
     return (out.withColumn(output, F.greatest("_scan_local", "_scan_before"))
             .drop("_scan_value", "_scan_local", "_scan_before"))

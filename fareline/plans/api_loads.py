@@ -135,7 +135,7 @@ BOOK_LIST_TABLES = ["books__author_key", "books__author_name", "books__language"
 
 def book_tables(pages: DataFrame, load_id: str) -> dict[str, DataFrame]:
     """Book docs as the parent ``books`` table and one child table per list."""
-    docs = A.book_docs(pages).drop("run_id")
+    docs = T.materialize(A.book_docs(pages).drop("run_id"), "book-docs")
     parent = flatten_structs(docs).select(
         "*", F.sha2(F.concat_ws("\u0001", F.lit(load_id), F.col("key")), 256).alias("row_id"),
         F.lit(load_id).alias("load_id"))

@@ -68,14 +68,19 @@ class Warehouse:
     def ingestion(self) -> str:
         return self.table("ingestion")
 
-    def record_checks(self, results: DataFrame, table: str) -> DataFrame:
-        """Append check outcomes to the warehouse's check log; return them."""
-        stamped = results.select(F.lit(table).alias("table_name"), "*",
-                                 F.current_timestamp().alias("checked_at"))
-        T.append_rows(stamped, self.table("check_results"))
-        for row in C.failed_checks(results):
-            log.warning("check failed on %s: %s", table, row)
-        return results
+    def record_checks(self, results: DataFrame, table: str) -> list[tuple]:
+        """Run the checks (one aggregate pass), append the outcomes to the
+        warehouse's check log and return them. Failures are logged, not raised:
+        a failed check never removes rows."""
+        outcomes = [tuple(r) for r in results.collect()]
+        stamped = (self.spark.createDataFrame(outcomes, C.RESULT_SCHEMA)
+                   .select(F.lit(table).alias("table_name"), "*",
+                           F.current_timestamp().alias("checked_at")))
+        T.append_rows(stamped.coalesce(1), self.table("check_results"))
+        for row in outcomes:
+            if not row[3]:
+                log.warning("check failed on %s: %s", table, row)
+        return outcomes
 
 
 def _day(value) -> _dt.date:

@@ -387,24 +387,22 @@ def message_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     messages = read_messages(spark, root)
     parts = []
     for topic in (M.RIDES, M.GREEN):
-        all_msgs = M.decode_with_failures(messages, topic)
-        decoded = all_msgs.where("decoded").withColumn("_event_us", F.unix_micros("event_time"))
+        decoded = M.decode(messages, topic).withColumn("_event_us", F.unix_micros("event_time"))
         order = ["kafka_offset"]
         seg = range_segments(decoded, order, ["topic", "kafka_partition"], output="_segment")
         scanned = running_max(seg, "_event_us", order, "_segment", ["topic", "kafka_partition"],
-                                exclusive=True, output="_earlier")
-        flagged = scanned.select(
-            "topic", "kafka_partition",
-            (F.col("_earlier").isNotNull()
-             & (F.col("_event_us") < F.col("_earlier") - F.lit(M.WATERMARK_DELAY_SECONDS * _US)))
-            .alias("_ooo"),
-            ((F.unix_micros("kafka_timestamp") - F.col("_event_us")) / F.lit(float(_US)))
-            .alias("_delay"))
-        decoded_stats = flagged.groupBy("topic", "kafka_partition").agg(
-            F.count_if("_ooo").alias("out_of_order"), F.max("_delay").alias("max_delay_seconds"))
-        counts = all_msgs.groupBy("topic", "kafka_partition").agg(
-            F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("decoded")).alias("undecoded"))
-        parts.append(counts.join(decoded_stats, ["topic", "kafka_partition"], "left"))
+                              exclusive=True, output="_earlier")
+        late = (F.col("_earlier").isNotNull()
+                & (F.col("_event_us") < F.col("_earlier") - F.lit(M.WATERMARK_DELAY_SECONDS * _US)))
+        delay = (F.unix_micros("kafka_timestamp") - F.col("_event_us")) / F.lit(float(_US))
+        decoded_stats = scanned.groupBy("topic", "kafka_partition").agg(
+            F.count(F.lit(1)).alias("_decoded"), F.count_if(late).alias("out_of_order"),
+            F.max(delay).alias("max_delay_seconds"))
+        counts = (messages.where(F.col("topic") == topic).groupBy("topic", "kafka_partition")
+                  .agg(F.count(F.lit(1)).alias("messages")))
+        stats = counts.join(decoded_stats, ["topic", "kafka_partition"], "left")
+        parts.append(stats.withColumn(
+            "undecoded", F.col("messages") - F.coalesce("_decoded", F.lit(0))).drop("_decoded"))
     out = parts[0].unionByName(parts[1])
     return out.select("topic", "kafka_partition", "messages", "undecoded",
                       F.coalesce("out_of_order", F.lit(0)).cast("bigint").alias("out_of_order"),
