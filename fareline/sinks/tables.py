@@ -154,3 +154,20 @@ def merge_insert_only(source: DataFrame, path: str, key: str) -> DataFrame:
     new_rows = materialize(source.join(target_keys, [key], "left_anti"), "insert-only")
     new_rows.write.mode("append").parquet(path)
     return new_rows
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query so that later SQL reads its current data."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+               batch_rows: int = CHUNK_ROWS) -> None:
+    """Replace a database table with ``df``, inserting rows in batches of ``batch_rows``.
+
+    Each task writes its partition over its own connection; the database
+    driver must be on the cluster's classpath.
+    """
+    (df.write.mode("overwrite").option("batchsize", batch_rows)
+     .jdbc(url, table, properties=properties or {}))

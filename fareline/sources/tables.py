@@ -107,3 +107,18 @@ def report_missing(missing: DataFrame, what: str) -> list[tuple]:
     for r in rows:
         log.warning("%s: no file for %s", what, r)
     return rows
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file with every column type inferred (small lookup files)."""
+    return spark.read.csv(path, header=True, inferSchema=True)
+
+
+def read_csv_positional(spark: SparkSession, path: str, schema: str,
+                        null_values: tuple[str, ...] = ("",)) -> DataFrame:
+    """Headed (optionally gzip) CSV files bound by position to ``schema``; a
+    malformed line fails the read. Gzip files are not splittable, so each file is
+    read by one task; many monthly files still spread over the cluster."""
+    reader = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+              .option("nullValue", null_values[0]))
+    return reader.csv(path)

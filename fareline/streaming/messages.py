@@ -110,15 +110,6 @@ def decode(messages: DataFrame, topic: str, keep_meta: bool = True) -> DataFrame
     return df.withColumn("event_time", event).where(F.col("event_time").isNotNull())
 
 
-def decode_with_failures(messages: DataFrame, topic: str) -> DataFrame:
-    """All messages of a topic with ``decoded`` (bool) and ``event_time`` (null if undecoded)."""
-    ok = decode(messages, topic).select("topic", "kafka_partition", "kafka_offset", "event_time")
-    base = messages.where(F.col("topic") == topic).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_timestamp")
-    joined = base.join(ok, ["topic", "kafka_partition", "kafka_offset"], "left")
-    return joined.withColumn("decoded", F.col("event_time").isNotNull())
-
-
 def with_watermark(decoded: DataFrame, prior_max_us: Column | None = None,
                    delay_seconds: int = WATERMARK_DELAY_SECONDS,
                    order: list[str] = ARRIVAL_ORDER) -> DataFrame:

@@ -192,3 +192,28 @@ def test_batches_in_arrival_order_equal_one_batch(spark, root, tmp_path_factory)
     split = J.window_table(spark, folder)
     whole = J.window_result(messages, J.HOURLY_REVENUE)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+
+
+def test_lateness_profile_matches_message_by_message(spark, root, messages):
+    want = {}
+    for topic in (M.RIDES, M.GREEN):
+        events = decoded_events(messages, topic)
+        by_partition = collections.defaultdict(list)
+        for key, t, _obj, r in events:
+            by_partition[r["kafka_partition"]].append((r["kafka_offset"], t, r["kafka_timestamp"]))
+        totals = collections.Counter(r["kafka_partition"] for r in messages if r["topic"] == topic)
+        for part, total in totals.items():
+            rows = sorted(by_partition.get(part, []))
+            high, late, delay = None, 0, None
+            for _off, t, arrival in rows:
+                if high is not None and t < high - 5_000_000:
+                    late += 1
+                high = t if high is None else max(high, t)
+                arrived = (arrival.replace(tzinfo=None) - EPOCH) // dt.timedelta(microseconds=1)
+                d = (arrived - t) / 1e6
+                delay = d if delay is None else max(delay, d)
+            want[(topic, part)] = (total, total - len(rows), late, round(delay, 6))
+    got = {(r.topic, r.kafka_partition): (r.messages, r.undecoded, r.out_of_order,
+                                          round(r.max_delay_seconds, 6))
+           for r in J.message_lateness_profile(spark, root).collect()}
+    assert got == want
