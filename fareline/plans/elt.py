@@ -273,10 +273,16 @@ def stage_trips_full_refresh(spark: SparkSession, root: str,
 @job
 def daily_report_full_refresh(spark: SparkSession, root: str,
                               warehouse: str | None = None) -> DataFrame:
-    """Rebuild the whole daily report from all trips in one run."""
+    """Rebuild the whole daily report from all trips in one run.
+
+    The staged rows feed the aggregate directly (one plan: scan, dedupe
+    shuffle, aggregate) and only the small report table is written.
+    """
     wh = Warehouse(spark, warehouse)
-    stage_all(spark, root, wh)
-    return report_all(spark, wh)
+    T.replace_table(daily_report(staged_rows(*read_sources(spark, root))), wh.report)
+    report = spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
+    wh.record_checks(report_checks_of(report), "trips_report")
+    return report
 
 
 @job
