@@ -100,3 +100,26 @@ def ingest_trips_append(spark: SparkSession, root: str, start: str = "2024-03-01
 # Reference SQL of the lookup loads (the loaded table equals its input).
 ZONE_LOOKUP_SQL = "SELECT * FROM taxi_zones"
 PAYMENT_LOOKUP_SQL = "SELECT * FROM payment_types"
+
+# Reference SQL of the landing and rewrite jobs with their default parameters.
+MONTH_REWRITE_SQL = ("SELECT * FROM yellow_trips "
+                     "WHERE source_file = 'yellow_tripdata_2024-01.parquet'")
+
+
+def _landing_sql() -> str:
+    months = ", ".join(f"('{t}', '2024-{m:02d}')" for t in ("yellow", "green") for m in range(1, 13))
+    return f"""
+WITH expected(taxi_type, month) AS (VALUES {months}),
+src AS (
+  SELECT 'yellow' AS taxi_type, regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) AS month,
+         COUNT(*) AS n FROM yellow_trips GROUP BY 1, 2
+  UNION ALL
+  SELECT 'green', regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1), COUNT(*)
+  FROM green_trips GROUP BY 1, 2)
+SELECT e.taxi_type, e.month, COALESCE(s.n, 0) AS source_rows, COALESCE(s.n, 0) AS landed_rows,
+       CASE WHEN s.n IS NULL THEN 'missing' ELSE 'ok' END AS status
+FROM expected e LEFT JOIN src s ON s.taxi_type = e.taxi_type AND s.month = e.month
+"""
+
+
+LAND_MONTHLY_FILES_SQL = _landing_sql()

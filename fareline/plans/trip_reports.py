@@ -416,3 +416,89 @@ TRIPS_IN_CLOSED_RANGE_SQL = """
 SELECT * FROM (""" + STAGING_ROWS_SQL + """)
 WHERE pickup_datetime BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-31 00:00:00'
 """
+
+# Yellow and green rows unioned by name, as the month-range scan returns them.
+_YELLOW_AS_UNION = """
+SELECT 'yellow' AS taxi_type, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+       CAST(RatecodeID AS DOUBLE) AS RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID,
+       CAST(payment_type AS DOUBLE) AS payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, source_file,
+       CAST(NULL AS TIMESTAMP) AS lpep_pickup_datetime, CAST(NULL AS TIMESTAMP) AS lpep_dropoff_datetime,
+       CAST(NULL AS DOUBLE) AS ehail_fee, CAST(NULL AS DOUBLE) AS trip_type
+FROM yellow_trips"""
+_GREEN_AS_UNION = """
+SELECT 'green', VendorID, NULL, NULL, passenger_count, trip_distance, RatecodeID,
+       store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax,
+       tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+       source_file, lpep_pickup_datetime, lpep_dropoff_datetime, ehail_fee, trip_type
+FROM green_trips"""
+
+TRIP_SCHEMA_UNION_SQL = _YELLOW_AS_UNION + "\nUNION ALL\n" + _GREEN_AS_UNION
+
+MONTH_RANGE_SCAN_SQL = f"""
+SELECT * FROM ({TRIP_SCHEMA_UNION_SQL})
+WHERE regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) IN ('2024-11', '2024-12', '2025-01', '2025-02')
+"""
+
+
+def _int_code(col: str) -> str:
+    return (f"CASE WHEN isnan(CAST({col} AS DOUBLE)) OR isinf(CAST({col} AS DOUBLE)) THEN NULL "
+            f"ELSE TRY_CAST(trunc(CAST({col} AS DOUBLE)) AS INTEGER) END")
+
+
+NORMALIZE_TRIP_COLUMNS_SQL = f"""
+SELECT 'yellow' AS taxi_type, source_file, VendorID AS vendor_id,
+       tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       {_int_code('passenger_count')} AS passenger_count, trip_distance,
+       {_int_code('RatecodeID')} AS ratecode_id, store_and_fwd_flag,
+       PULocationID AS pu_location_id, DOLocationID AS do_location_id,
+       {_int_code('payment_type')} AS payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, CAST(NULL AS DOUBLE) AS ehail_fee, improvement_surcharge, total_amount,
+       CAST(NULL AS INTEGER) AS trip_type, congestion_surcharge
+FROM yellow_trips
+UNION ALL
+SELECT 'green', source_file, VendorID, lpep_pickup_datetime, lpep_dropoff_datetime,
+       {_int_code('passenger_count')}, trip_distance, {_int_code('RatecodeID')},
+       store_and_fwd_flag, PULocationID, DOLocationID, {_int_code('payment_type')}, fare_amount,
+       extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount,
+       {_int_code('trip_type')}, congestion_surcharge
+FROM green_trips
+"""
+
+# Column names and Spark type names of the two raw layouts, in file order.
+YELLOW_COLUMN_TYPES = [
+    ("VendorID", "int"), ("tpep_pickup_datetime", "timestamp_ntz"),
+    ("tpep_dropoff_datetime", "timestamp_ntz"), ("passenger_count", "bigint"),
+    ("trip_distance", "double"), ("RatecodeID", "bigint"), ("store_and_fwd_flag", "string"),
+    ("PULocationID", "int"), ("DOLocationID", "int"), ("payment_type", "bigint"),
+    ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"),
+    ("tolls_amount", "double"), ("improvement_surcharge", "double"), ("total_amount", "double"),
+    ("congestion_surcharge", "double"), ("source_file", "string"),
+]
+GREEN_COLUMN_TYPES = [
+    ("VendorID", "int"), ("lpep_pickup_datetime", "timestamp_ntz"),
+    ("lpep_dropoff_datetime", "timestamp_ntz"), ("store_and_fwd_flag", "string"),
+    ("RatecodeID", "double"), ("PULocationID", "int"), ("DOLocationID", "int"),
+    ("passenger_count", "double"), ("trip_distance", "double"), ("fare_amount", "double"),
+    ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"),
+    ("tolls_amount", "double"), ("ehail_fee", "double"), ("improvement_surcharge", "double"),
+    ("total_amount", "double"), ("payment_type", "double"), ("trip_type", "double"),
+    ("congestion_surcharge", "double"), ("source_file", "string"),
+]
+
+
+def _profile_sql(table: str, columns) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{dtype}' AS data_type, "
+        f"COUNT(*) AS row_count, COUNT({name}) AS non_null_count FROM {table}"
+        for name, dtype in columns)
+
+
+TABLE_PROFILE_SQL = (_profile_sql("yellow_trips", YELLOW_COLUMN_TYPES) + "\nUNION ALL\n"
+                     + _profile_sql("green_trips", GREEN_COLUMN_TYPES))
+
+INGEST_TRIPS_APPEND_SQL = f"""
+SELECT * FROM ({TRIP_SCHEMA_UNION_SQL})
+WHERE regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) = '2024-03'
+"""

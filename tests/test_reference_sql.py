@@ -37,6 +37,13 @@ CASES = [
     (elt.primary_key_audit, elt.PRIMARY_KEY_AUDIT_SQL),
     (elt.trips_upsert_merge, elt.TRIPS_UPSERT_MERGE_SQL),
     (elt.trips_delete_insert, elt.TRIPS_DELETE_INSERT_SQL),
+    (R.trip_schema_union, R.TRIP_SCHEMA_UNION_SQL),
+    (R.month_range_scan, R.MONTH_RANGE_SCAN_SQL),
+    (R.normalize_trip_columns, R.NORMALIZE_TRIP_COLUMNS_SQL),
+    (R.table_profile, R.TABLE_PROFILE_SQL),
+    (lake.ingest_trips_append, R.INGEST_TRIPS_APPEND_SQL),
+    (lake.land_monthly_files, lake.LAND_MONTHLY_FILES_SQL),
+    (lake.month_repartition_rewrite, lake.MONTH_REWRITE_SQL),
 ]
 
 
