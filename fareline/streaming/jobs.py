@@ -66,8 +66,12 @@ SESSIONS_BY_ZONE = WindowSpec(M.GREEN, "session", 300, per_key=True)
 # ------------------------------------------------------------------ per-batch logic
 
 def mark_late(messages: DataFrame, spec: WindowSpec, prior_max_us: int | None = None) -> DataFrame:
-    """Decoded messages of the spec's topic with ``watermark_us`` and ``late``."""
-    decoded = M.decode(messages, spec.topic)
+    """Decoded messages of the spec's topic with ``watermark_us`` and ``late``.
+
+    Decoded messages are written once (a few typed columns), so the JSON is
+    parsed once although the ordered scan reads them in several branches.
+    """
+    decoded = T.materialize(M.decode(messages, spec.topic), "decoded-messages")
     prior = F.lit(prior_max_us).cast("bigint") if prior_max_us is not None else None
     return M.split_late(M.with_watermark(decoded, prior), spec.window_end_us())
 
