@@ -87,3 +87,18 @@ def enforce(results: DataFrame, what: str) -> None:
     failed = failed_checks(results)
     if failed:
         raise CheckFailed(f"{what}: failed checks {failed}")
+
+
+def check_custom(spark, sql: str, expected: int, name: str = "custom") -> DataFrame:
+    """A scalar SQL query compared with an expected value (true counts as 1).
+
+    Used for table-level rules such as "the table is not empty"; the query
+    runs on Spark and only its single value reaches the driver.
+    """
+    rows = spark.sql(sql).limit(2).collect()
+    if len(rows) != 1 or len(rows[0]) != 1:
+        raise ValueError("a custom check must return exactly one value")
+    value = rows[0][0]
+    value = int(value) if value is not None else None
+    violations = 0 if value == expected else 1
+    return spark.createDataFrame([(name, sql, violations, violations == 0)], RESULT_SCHEMA)
