@@ -198,3 +198,111 @@ def book_api_to_tables(spark: SparkSession, root: str, run_id: str | None = None
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of the API tables for the earliest run of each endpoint,
+# over the recorded requests; the test suite runs them on DuckDB.
+
+BOOK_DOCS_SQL = """
+WITH run AS (SELECT run_id FROM api_pages WHERE endpoint = '/search.json'
+             ORDER BY request_id LIMIT 1),
+best AS (SELECT p.* FROM api_pages p JOIN run USING (run_id)
+         WHERE p.endpoint = '/search.json' AND p.http_status = 200
+         QUALIFY row_number() OVER (PARTITION BY p.page_offset ORDER BY p.request_id) = 1),
+pages AS (SELECT run_id, page_offset, CAST(json_extract(body, '$.numFound') AS BIGINT) AS nf,
+                 CAST(json_extract(body, '$.docs') AS JSON[]) AS docs FROM best),
+d AS (SELECT run_id, page_offset, unnest(docs) AS doc, unnest(range(len(docs))) AS pos
+      FROM pages WHERE page_offset < nf)
+SELECT run_id, json_extract_string(doc, '$.key') AS key, doc FROM d
+WHERE json_extract_string(doc, '$.key') IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY json_extract_string(doc, '$.key')
+                           ORDER BY page_offset, pos) = 1
+"""
+
+BOOK_DOCS_FLAT_SQL = f"""
+SELECT key, json_extract_string(doc, '$.title') AS title,
+       CAST(json_extract(doc, '$.first_publish_year') AS BIGINT) AS first_publish_year,
+       CAST(json_extract(doc, '$.editions.numFound') AS BIGINT) AS editions__num_found,
+       CAST(json_extract(doc, '$.editions.start') AS BIGINT) AS editions__start,
+       CAST(json_extract(doc, '$.editions.numFoundExact') AS BOOLEAN) AS editions__num_found_exact,
+       sha256(run_id || chr(1) || key) AS row_id, run_id AS load_id
+FROM ({BOOK_DOCS_SQL})
+"""
+
+_EDITIONS = f"""
+SELECT parent_key, pos AS position, ed
+FROM (SELECT parent_key, unnest(eds) AS ed, unnest(range(len(eds))) AS pos
+      FROM (SELECT key AS parent_key, CAST(json_extract(doc, '$.editions.docs') AS JSON[]) AS eds
+            FROM ({BOOK_DOCS_SQL}))
+      WHERE eds IS NOT NULL)
+"""
+
+BOOK_EDITION_ROWS_SQL = f"""
+SELECT parent_key, position, json_extract_string(ed, '$.key') AS key,
+       json_extract_string(ed, '$.title') AS title
+FROM ({_EDITIONS})
+"""
+
+
+def _list_items(table: str, parent: str, items: str, source: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, parent_key, pos AS position, value
+FROM (SELECT parent_key, unnest(vals) AS value, unnest(range(len(vals))) AS pos
+      FROM (SELECT {parent} AS parent_key, CAST(json_extract({items}) AS VARCHAR[]) AS vals
+            FROM ({source}))
+      WHERE vals IS NOT NULL)"""
+
+
+BOOK_CHILD_LISTS_SQL = "\nUNION ALL\n".join(
+    [_list_items(f"books__{f}", "key", f"doc, '$.{f}'", BOOK_DOCS_SQL)
+     for f in ("author_key", "author_name", "language", "ia")]
+    + [_list_items("books__editions__docs__language", "json_extract_string(ed, '$.key')",
+                   "ed, '$.language'", _EDITIONS)])
+
+_TRIP_RECORDS = """
+WITH run AS (SELECT run_id FROM api_pages WHERE endpoint = '/v1/trips'
+             ORDER BY request_id LIMIT 1),
+best AS (SELECT p.* FROM api_pages p JOIN run USING (run_id)
+         WHERE p.endpoint = '/v1/trips' AND p.http_status = 200
+         QUALIFY row_number() OVER (PARTITION BY p.page_number ORDER BY p.request_id) = 1),
+ends AS (SELECT MIN(page_number) AS first_empty FROM best WHERE json_array_length(body) = 0),
+used AS (SELECT page_number, CAST(body AS JSON[]) AS recs,
+                COALESCE(SUM(json_array_length(body)) OVER (
+                  ORDER BY page_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+         FROM best, ends WHERE first_empty IS NULL OR page_number < first_empty)
+SELECT off + pos AS record_index, rec
+FROM (SELECT off, unnest(recs) AS rec, unnest(range(len(recs))) AS pos FROM used)
+"""
+
+TRIP_API_RECORDS_SQL = f"""
+SELECT json_extract_string(rec, '$.vendor_name') AS vendor_name,
+       json_extract_string(rec, '$.Trip_Pickup_DateTime') AS trip_pickup_date_time,
+       json_extract_string(rec, '$.Trip_Dropoff_DateTime') AS trip_dropoff_date_time,
+       CAST(json_extract(rec, '$.Passenger_Count') AS BIGINT) AS passenger_count,
+       CAST(json_extract(rec, '$.Trip_Distance') AS DOUBLE) AS trip_distance,
+       CAST(json_extract(rec, '$.Start_Lon') AS DOUBLE) AS start_lon,
+       CAST(json_extract(rec, '$.Start_Lat') AS DOUBLE) AS start_lat,
+       json_extract_string(rec, '$.Rate_Code') AS rate_code,
+       json_extract_string(rec, '$.store_and_forward') AS store_and_forward,
+       CAST(json_extract(rec, '$.End_Lon') AS DOUBLE) AS end_lon,
+       CAST(json_extract(rec, '$.End_Lat') AS DOUBLE) AS end_lat,
+       json_extract_string(rec, '$.Payment_Type') AS payment_type,
+       CAST(json_extract(rec, '$.Fare_Amt') AS DOUBLE) AS fare_amt,
+       CAST(json_extract(rec, '$.surcharge') AS DOUBLE) AS surcharge,
+       CAST(json_extract(rec, '$.mta_tax') AS DOUBLE) AS mta_tax,
+       CAST(json_extract(rec, '$.Tip_Amt') AS DOUBLE) AS tip_amt,
+       CAST(json_extract(rec, '$.Tolls_Amt') AS DOUBLE) AS tolls_amt,
+       CAST(json_extract(rec, '$.Total_Amt') AS DOUBLE) AS total_amt,
+       CAST(json_extract(rec, '$.fare_breakdown.base') AS DOUBLE) AS fare_breakdown__base
+FROM ({_TRIP_RECORDS})
+"""
+
+TRIP_API_FARE_EXTRAS_SQL = f"""
+SELECT record_index, pos AS position, value
+FROM (SELECT record_index, unnest(vals) AS value, unnest(range(len(vals))) AS pos
+      FROM (SELECT record_index,
+                   CAST(json_extract(rec, '$.fare_breakdown.extras') AS DOUBLE[]) AS vals
+            FROM ({_TRIP_RECORDS}))
+      WHERE vals IS NOT NULL)
+"""

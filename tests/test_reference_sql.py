@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fareline.plans import elt, lake, trip_reports as R
+from fareline.plans import api_loads, elt, lake, trip_reports as R
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -44,6 +44,11 @@ CASES = [
     (lake.ingest_trips_append, R.INGEST_TRIPS_APPEND_SQL),
     (lake.land_monthly_files, lake.LAND_MONTHLY_FILES_SQL),
     (lake.month_repartition_rewrite, lake.MONTH_REWRITE_SQL),
+    (api_loads.book_docs_flat, api_loads.BOOK_DOCS_FLAT_SQL),
+    (api_loads.book_edition_rows, api_loads.BOOK_EDITION_ROWS_SQL),
+    (api_loads.book_child_lists, api_loads.BOOK_CHILD_LISTS_SQL),
+    (api_loads.trip_api_replace_load, api_loads.TRIP_API_RECORDS_SQL),
+    (api_loads.trip_api_fare_extras, api_loads.TRIP_API_FARE_EXTRAS_SQL),
 ]
 
 
