@@ -200,7 +200,7 @@ def book_api_to_tables(spark: SparkSession, root: str, run_id: str | None = None
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of the API tables for the earliest run of each endpoint,
 # over the recorded requests; the test suite runs them on DuckDB.
 

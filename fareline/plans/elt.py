@@ -355,7 +355,7 @@ def trips_delete_insert(spark: SparkSession, root: str, warehouse: str | None =
     return spark.read.schema(STAGED_SCHEMA).parquet(wh.staged).select(*STAGED_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of the staging and report jobs with their default
 # windows, over tables named as the inputs; the test suite runs them on DuckDB.
 

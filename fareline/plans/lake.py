@@ -97,11 +97,11 @@ def ingest_trips_append(spark: SparkSession, root: str, start: str = "2024-03-01
     return spark.read.parquet(target)
 
 
-# Reference SQL of the lookup loads (the loaded table equals its input).
+# SQL statements of the lookup loads (the loaded table equals its input).
 ZONE_LOOKUP_SQL = "SELECT * FROM taxi_zones"
 PAYMENT_LOOKUP_SQL = "SELECT * FROM payment_types"
 
-# Reference SQL of the landing and rewrite jobs with their default parameters.
+# SQL statements of the landing and rewrite jobs with their default parameters.
 MONTH_REWRITE_SQL = ("SELECT * FROM yellow_trips "
                      "WHERE source_file = 'yellow_tripdata_2024-01.parquet'")
 

@@ -227,7 +227,7 @@ def trips_in_closed_date_range(spark: SparkSession, root: str, start: str = "202
     return trips.where(F.col("pickup_datetime").between(ntz_literal(start), ntz_literal(end)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of the reports above, over tables named as the inputs;
 # the test suite runs them on DuckDB and compares results. Money sums use the
 # same integer micro-units as ``exact_sum``.

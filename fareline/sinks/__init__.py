@@ -1,0 +1 @@
+"""Sinks: write strategies for Parquet tables (replace, append, window replace, merges)."""

@@ -53,6 +53,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, root, duck, query, sql):
+def test_matches_sql_statement(spark, root, duck, query, sql):
     df = query(spark, root)
     assert_same_rows(df, duck.execute(sql).fetchall())
