@@ -13,13 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for zone-less times, adaptive
-# execution for runtime re-planning and skew splitting.
+# execution for runtime re-planning and skew splitting, dynamic partition
+# overwrite for window replaces.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object that repeats a key keeps its last value instead of failing the job.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 

@@ -87,3 +87,14 @@ def test_nan_and_string_numbers_decode(spark):
     rows = M.decode(messages, M.RIDES).collect()
     assert len(rows) == 1
     assert rows[0].PULocationID == 42 and rows[0].trip_distance is None
+
+
+def test_repeated_json_key_does_not_fail_decoding(spark):
+    # Made-up ride message that repeats a key.
+    value = ('{"PULocationID": 1, "PULocationID": 2, "DOLocationID": 3, "trip_distance": 1.0, '
+             '"total_amount": 1.5, "tpep_pickup_datetime": 1709510429362}')
+    messages = spark.createDataFrame([("rides", 0, 0, T0, None, value.encode())], J.MESSAGE_SCHEMA)
+    from fareline.session import apply_settings
+    apply_settings(spark)
+    assert [r.status for r in M.classify(messages).collect()] == ["ok"]
+    assert M.decode(messages, M.RIDES).count() == 1
