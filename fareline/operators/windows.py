@@ -56,16 +56,18 @@ def merge_buckets(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def sessions_from_buckets(per_bucket_key: DataFrame, key: str, gap_seconds: int = 300,
                           per_key: bool = False, out_type: str = "timestamp_ntz",
-                          count_as: str = "num_trips") -> DataFrame:
+                          count_as: str = "num_trips", written: bool = False) -> DataFrame:
     """Gap sessions from bucket summaries (see :func:`gap_sessions`).
 
     The summaries feed several branches of the plan, so they are written once
     to the shared checkpoint folder; their size is bounded by the time span
-    and the number of keys, not by the number of events.
+    and the number of keys, not by the number of events. ``written`` says the
+    summaries already are a stored table.
     """
     gap = gap_seconds * _US
     scope = [key] if per_key else []
-    per_bucket_key = materialize(per_bucket_key, "session-buckets")
+    if not written:
+        per_bucket_key = materialize(per_bucket_key, "session-buckets")
     buckets = (per_bucket_key.groupBy(*scope, "bucket")
                .agg(F.min("first_us").alias("_first"), F.max("last_us").alias("_last"))
                .withColumn("_day", F.floor(F.col("bucket") * F.lit(gap) / F.lit(_DAY_US))))

@@ -113,11 +113,11 @@ def merge_state(a: DataFrame, b: DataFrame, spec: WindowSpec) -> DataFrame:
     return merge_tumbling(a, b, spec) if spec.kind == "tumbling" else merge_buckets(a, b)
 
 
-def result_table(state: DataFrame, spec: WindowSpec) -> DataFrame:
+def result_table(state: DataFrame, spec: WindowSpec, written: bool = False) -> DataFrame:
     if spec.kind == "tumbling":
         return tumbling_table(state, spec)
     return sessions_from_buckets(state, spec.key, spec.seconds, per_key=spec.per_key,
-                                 out_type="timestamp")
+                                 out_type="timestamp", written=written)
 
 
 # ------------------------------------------------------------------ static equivalents
@@ -200,7 +200,8 @@ class WindowBatchHandler:
             state = merge_state(old, state, self.spec)
         state.write.mode("overwrite").parquet(self._part("state", batch_id))
         state = spark.read.parquet(self._part("state", batch_id))
-        result_table(state, self.spec).write.mode("overwrite").parquet(self._part("table", batch_id))
+        (result_table(state, self.spec, written=True)
+         .write.mode("overwrite").parquet(self._part("table", batch_id)))
         late = marked.where(F.col("late"))
         start = tumbling_start_micros(F.col("_event_us"), self.spec.seconds)
         (late.select("kafka_partition", "kafka_offset", "event_time",
