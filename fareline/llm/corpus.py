@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.session import scratch_path
 from fareline.sources.tables import table_path
 
 
@@ -30,3 +31,22 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
             if out is not None and out.num_rows:
                 yield out
     return df.mapInArrow(run, schema)
+
+
+class Scratch:
+    """Tables that a job writes in the shared folder and removes once nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def write(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` to a new table and read it back; labels name one table at a time."""
+        self.paths[label] = scratch_path(self.spark, label)
+        df.write.parquet(self.paths[label])
+        return self.spark.read.schema(df.schema).parquet(self.paths[label])
+
+    def remove(self, label: str) -> None:
+        """Delete the table that ``write`` made under this label."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(label))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

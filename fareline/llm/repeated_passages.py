@@ -22,26 +22,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import map_batches, read_corpus, text_rows
+from fareline.llm.corpus import Scratch, map_batches, read_corpus, text_rows
 from fareline.llm.textbytes import TextBlock, text_blocks
 from fareline.session import job
 from fareline.sinks.tables import materialize
 
 LENGTH = 400  # bytes of a string that counts as repeated
-HEAD = 260    # bytes by which suffixes are ordered
+HEAD = 200    # bytes by which suffixes are ordered
 BATCHES = 4   # parts in which a whole table enters the index
 
-# Up to this many texts with open ends are announced to every task instead of shuffling all texts.
-BROADCAST_ROWS = 500_000
+CELLS = 16    # a string's length is so many times the number of neighbours ruled out together
+
+# Lists of names up to these lengths are sent to every task; beyond them both sides are shuffled.
+BROADCAST_NAMES = 2_000_000
+BROADCAST_TEXTS = 200_000
 _PLACE_BITS = np.uint64(28)
 _BLOCK = 1 << 17
 
 
 def _runs(block: TextBlock, length: int, head: int) -> tuple[np.ndarray, ...]:
-    """Runs of string starts with one chosen suffix: text, first start, size, head hash and run hash."""
+    """Runs of string starts with one chosen suffix: text, first start, size, chosen place, head hash and run hash."""
     n = len(block.data) - length + 1
     if n <= 0:
-        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     heads = block.window_hashes(head)
     # The leftmost smallest hash wins: the place fills the low bits.
     best = (heads >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(heads), dtype=np.uint64)
@@ -56,85 +59,117 @@ def _runs(block: TextBlock, length: int, head: int) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(np.diff(np.where(inside, chosen, -1), prepend=-2))
     ends = np.append(starts[1:], n)
     starts, ends = starts[inside[starts]], ends[inside[starts]]
-    return (text[starts], starts, ends - starts, heads[chosen[starts]],
+    return (text[starts], starts, ends - starts, chosen[starts], heads[chosen[starts]],
             block.hashes(starts, ends - 1 + length))
 
 
 def suffix_runs(texts: DataFrame, length: int, head: int) -> DataFrame:
-    """Sampled suffixes of ``text_key`` and ``text`` rows: ``start``, ``size``, ``head`` and ``run``."""
+    """Sampled suffixes of ``text_key`` and ``text`` rows: ``start``, ``size``, ``place``, ``head`` and ``run``."""
     def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys = batch.column("text_key").to_numpy()
         parts = []
         for block in text_blocks(batch.column("text"), _BLOCK):
-            text, starts, sizes, heads, runs = _runs(block, length, head)
-            parts.append((keys[block.first + text], starts - block.offsets[text], sizes,
+            text, starts, sizes, chosen, heads, runs = _runs(block, length, head)
+            begin = block.offsets[text]
+            parts.append((keys[block.first + text], starts - begin, sizes, chosen - begin,
                           heads.view(np.int64), runs.view(np.int64)))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(p)) for p in zip(*parts)],
-                                          names=["text_key", "start", "size", "head", "run"])
-    return map_batches(texts, sample, "text_key long, start long, size long, head long, run long")
+                                          names=["text_key", "start", "size", "place", "head", "run"])
+    return map_batches(texts, sample, "text_key long, start long, size long, place long, head long, run long")
 
 
 class SuffixIndex:
     """Sorted arrays of sampled suffixes, each about twice as large as the next."""
 
-    def __init__(self):
-        self.levels: list[tuple[int, DataFrame]] = []  # size in batches, array
+    def __init__(self, scratch: Scratch):
+        self.scratch = scratch
+        self.levels: list[tuple[int, str, DataFrame]] = []  # size in batches, label, array
+        self.batches = 0
 
     def insert(self, suffixes: DataFrame) -> DataFrame:
-        """Add a batch and return the heads that it repeats, from itself or from earlier batches."""
-        array = materialize(suffixes.groupBy("head").agg(F.count(F.lit(1)).alias("places"))
-                            .sortWithinPartitions("head"), "suffix-array")
-        repeats = array.where("places > 1").select("head")
-        for _, level in self.levels:
-            repeats = repeats.union(array.join(level.select("head"), "head").select("head"))
-        repeats = materialize(repeats.distinct(), "suffix-repeats")
-        size = 1
-        while self.levels and self.levels[-1][0] == size:
-            _, level = self.levels.pop()
-            array, size = array.union(level), 2 * size
-        if size > 1:
-            array = materialize(array.groupBy("head").agg(F.sum("places").alias("places"))
-                                .sortWithinPartitions("head"), "suffix-array")
-        self.levels.append((size, array))
+        """Add a batch and return the heads that it repeats, from itself or from earlier batches.
+
+        One pass reads the batch and all arrays together: it finds the repeats and writes the
+        array that replaces the batch and the arrays it merges with.
+        """
+        size, kept = 1, list(self.levels)
+        while kept and kept[-1][0] == size:
+            kept.pop()
+            size *= 2
+        none = F.lit(0).cast("long")
+        rows = suffixes.select("head", F.lit(1).cast("long").alias("new"), none.alias("merged"), none.alias("other"))
+        for i, (_, _, level) in enumerate(self.levels):
+            places = [F.col("places"), none] if i >= len(kept) else [none, F.col("places")]
+            rows = rows.union(level.select("head", none, *places))
+        self.batches += 1
+        label = f"suffix-array-{self.batches}"
+        array = self.scratch.write(rows.groupBy("head").agg(*[F.sum(c).alias(c) for c in ("new", "merged", "other")])
+                                   .where("new + merged > 0").sortWithinPartitions("head"), label)
+        repeats = materialize(array.where("new > 0 AND new + merged + other > 1").select("head"), "suffix-repeats")
+        for _, merged, _ in self.levels[len(kept):]:
+            self.scratch.remove(merged)
+        self.levels = [*kept, (size, label, array.select("head", (F.col("new") + F.col("merged")).alias("places")))]
         return repeats
 
 
+def _sized(rows: DataFrame, most: int) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def _string_hashes(texts: DataFrame, length: int) -> DataFrame:
-    """Hash of every string of the listed runs: ``head``, ``run``, ``at`` and ``string``."""
+    """Strings of the listed runs in cells: ``head``, ``run``, ``core``, ``first`` and ``strings``.
+
+    A cell holds strings whose distance to the chosen suffix falls in the same step.
+    All of them contain its core, so if no other run has that core, none is repeated.
+    """
+    width = max(length // CELLS, 1)
+
     def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
         runs = batch.column("runs").to_pylist()
-        rows = []
+        rows, cores, strings = [], [], []
         for block in text_blocks(batch.column("text"), _BLOCK):
-            strings = block.window_hashes(length).view(np.int64)
+            names = block.window_hashes(length).view(np.int64)
+            begins, ends = [], []
             for i in range(len(block)):
+                offset = int(block.offsets[i])
                 for run in runs[block.first + i]:
-                    begin = block.offsets[i] + run["start"]
-                    rows.append((run["head"], run["run"], strings[begin:begin + run["size"]]))
-        offsets = np.cumsum([0] + [len(r[2]) for r in rows]).astype(np.int32)
+                    first, place = run["start"], run["place"]
+                    stop = first + run["size"]
+                    while first < stop:
+                        cell = (place - first) // width
+                        after = min(place - cell * width + 1, stop)
+                        rows.append((run["head"], run["run"], first - run["start"]))
+                        strings.append(names[offset + first:offset + after])
+                        begins.append(offset + place - cell * width)
+                        ends.append(offset + place - cell * width - width + 1 + length)
+                        first = after
+            cores.append(block.hashes(np.array(begins, np.int64), np.array(ends, np.int64)).view(np.int64))
+        head, run, first = zip(*rows)
+        offsets = np.cumsum([0] + [len(part) for part in strings]).astype(np.int32)
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([r[2] for r in rows])))],
-            names=["head", "run", "strings"])
-    return map_batches(texts.where("size(runs) > 0"), hashes, "head long, run long, strings array<long>")
+            [pa.array(head, pa.int64()), pa.array(run, pa.int64()), pa.array(np.concatenate(cores)),
+             pa.array(first, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(strings)))],
+            names=["head", "run", "core", "first", "strings"])
+    return map_batches(texts, hashes, "head long, run long, core long, first long, strings array<long>")
 
 
-def _open_ends(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
+def _open_ends(texts: DataFrame, runs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Repeated strings inside runs that occur once: ``head``, ``run`` and ``at`` (place in the run)."""
-    runs = materialize(shared.groupBy("head", "run").agg(
-        F.count(F.lit(1)).alias("places"), F.first("text_key").alias("text_key"),
-        F.first("start").alias("start"), F.first("size").alias("size")), "suffix-runs")
     mixed = runs.groupBy("head").agg(F.min("run").alias("a"), F.max("run").alias("b")).where("a != b").select("head")
     listed = materialize(runs.join(mixed, "head").groupBy("text_key").agg(
-        F.collect_list(F.struct("start", "size", "head", "run")).alias("runs")), "suffix-open")
-    listed = F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed
-    strings = materialize(_string_hashes(texts.join(listed, "text_key").select("text", "runs"), length), "suffix-strings")
-    places = strings.select("head", "run", F.posexplode("strings").alias("at", "string"))
-    name = F.xxhash64("run", "at")
-    twice = (places.groupBy("string").agg(F.min(name).alias("a"), F.max(name).alias("b"))
+        F.collect_list(F.struct("start", "size", "place", "head", "run")).alias("runs")), "suffix-open")
+    cells = scratch.write(_string_hashes(texts.join(_sized(listed, BROADCAST_TEXTS), "text_key").select("text", "runs"),
+                                         length), "suffix-strings")
+    cores = materialize(cells.groupBy("core").agg(F.min("run").alias("a"), F.max("run").alias("b"))
+                        .where("a != b").select("core"), "suffix-cores")
+    likely = materialize(cells.join(_sized(cores, BROADCAST_NAMES), "core", "left_semi")
+                         .select("head", "run", F.posexplode("strings").alias("at", "string"), "first")
+                         .select("head", "run", (F.col("at") + F.col("first")).alias("at"), "string"), "suffix-likely")
+    scratch.remove("suffix-strings")
+    twice = (likely.groupBy("string").agg(F.min("run").alias("a"), F.max("run").alias("b"))
              .where("a != b").select("string"))
-    alone = strings.join(runs.where("places = 1").select("head", "run"), ["head", "run"], "left_semi")
-    return (alone.select("head", "run", F.posexplode("strings").alias("at", "string"))
-            .join(twice, "string").select("head", "run", "at").distinct())
+    alone = runs.where("places = 1").select("head", "run")
+    return likely.join(twice, "string", "left_semi").join(alone, ["head", "run"], "left_semi").select("head", "run", "at").distinct()
 
 
 def _cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -167,20 +202,26 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, head: int = HEAD, ba
     ``texts`` has ``text_key``, a name of the text, and ``text``. Texts without a repeated
     string have no row.
     """
-    suffixes = materialize(suffix_runs(texts, length, head), "suffixes")
-    index = SuffixIndex()
+    scratch = Scratch(texts.sparkSession)
+    suffixes = scratch.write(suffix_runs(texts, length, head), "suffixes")
+    index = SuffixIndex(scratch)
     part = F.pmod(F.xxhash64("text_key"), F.lit(batches))
     repeats = [index.insert(suffixes.where(part == i).select("head")) for i in range(batches)]
     heads = repeats[0]
     for more in repeats[1:]:
         heads = heads.union(more)
-    shared = materialize(suffixes.join(heads.distinct(), "head", "left_semi"), "suffixes-shared")
-    ends = _open_ends(texts, shared, length).withColumnRenamed("at", "place")
-    whole = shared.groupBy("head", "run").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    settled = (whole.select("head", "run", F.lit(None).cast("int").alias("place")).union(ends))
-    first = F.col("start") + F.coalesce("place", F.lit(0))
-    last = F.when(F.col("place").isNull(), F.col("start") + F.col("size") - 1).otherwise(first)
-    return (shared.join(settled, ["head", "run"]).groupBy("text_key")
+    heads = materialize(heads.distinct(), "suffix-repeats")
+    shared = materialize(suffixes.join(_sized(heads, BROADCAST_NAMES), "head", "left_semi"), "suffixes-shared")
+    for label in ("suffixes", *(label for _, label, _ in index.levels)):
+        scratch.remove(label)
+    runs = materialize(shared.groupBy("head", "run").agg(
+        F.count(F.lit(1)).alias("places"),
+        *[F.first(c).alias(c) for c in ("text_key", "start", "size", "place")]), "suffix-runs")
+    settled = (runs.where("places > 1").select("head", "run", F.lit(None).cast("long").alias("at"))
+               .union(_open_ends(texts, runs, length, scratch)))
+    first = F.col("start") + F.coalesce("at", F.lit(0))
+    last = F.when(F.col("at").isNull(), F.col("start") + F.col("size") - 1).otherwise(first)
+    return (shared.select("head", "run", "text_key", "start", "size").join(settled, ["head", "run"]).groupBy("text_key")
             .agg(F.collect_set(F.struct(first.alias("first"), last.alias("last"))).alias("ranges")))
 
 
@@ -194,9 +235,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     """
     texts = text_rows(docs).withColumn("text_key", F.xxhash64("text"))
     ranges = materialize(repeated_ranges(texts.select("text_key", "text"), length, HEAD * length // LENGTH), "repeated-ranges")
-    return map_batches(texts.join(ranges, "text_key", "left").select("doc_id", "text", "ranges"),
-                       lambda batch: _cut(batch, length),
-                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    # Texts without such strings need not move to meet their ranges.
+    names = _sized(ranges.select("text_key"), BROADCAST_NAMES)
+    kinds = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    parts = (texts.join(names, "text_key", "left_semi").join(ranges, "text_key").select("doc_id", "text", "ranges"),
+             texts.join(names, "text_key", "left_anti").select("doc_id", "text", F.lit(None).cast(
+                 ranges.schema["ranges"].dataType).alias("ranges")))
+    cut = [map_batches(part, lambda batch: _cut(batch, length), kinds) for part in parts]
+    return cut[0].union(cut[1])
 
 
 @job
