@@ -126,9 +126,9 @@ def file_taxi_type(source_file: str | Column) -> Column:
 def shortest_decimal_text(c: str | Column) -> Column:
     """Plain decimal text of a double without exponent or trailing zeros (``10.0`` -> ``10``).
 
-    Exact for values written with at most ten decimals, as CSV exports are.
+    Values of 10**20 and more, which a decimal cannot hold here, keep their exponent.
     """
-    text = col_(c).try_cast("decimal(38,10)").cast("string")
+    text = F.coalesce(col_(c).try_cast("decimal(38,18)").cast("string"), col_(c).cast("string"))
     return F.regexp_replace(text, r"(\.[0-9]*[1-9])0+$|\.0+$", "$1")
 
 

@@ -219,8 +219,12 @@ def report_all(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 @job
 def ingest_window(spark: SparkSession, root: str, start, end, wh: Warehouse) -> DataFrame:
-    """Append the raw monthly rows of the window's months to the ingestion table."""
-    scan = scan_month_range(spark, root, start, end)
+    """Append the raw monthly rows of the window's months to the ingestion table.
+
+    The end is exclusive: a run up to the first of a month leaves that month out.
+    """
+    last = _dt.datetime.fromisoformat(str(end)) - _dt.timedelta(microseconds=1)
+    scan = scan_month_range(spark, root, start, last)
     report_missing(scan.missing_months, "ingestion")
     T.append_rows(scan.rows, wh.ingestion)
     return spark.read.parquet(wh.ingestion)

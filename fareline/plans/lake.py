@@ -42,7 +42,8 @@ def land_monthly_files(spark: SparkSession, root: str, taxi_type: str | None = N
                        year: int = 2024, lake: str | None = None) -> DataFrame:
     """Land a year of monthly trip files under taxi type and file month; manifest per month.
 
-    The month comes from the file name, not the pickup. Landed partitions are
+    The month comes from the file name, not the pickup. Months landed earlier stay
+    unless they are landed again. Landed partitions are
     read back and their row counts compared with the source counts.
     """
     lake = _folder(spark, lake, "lake")
@@ -54,10 +55,10 @@ def land_monthly_files(spark: SparkSession, root: str, taxi_type: str | None = N
                 .withColumn("_month", F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1))
                 .where(F.col("_month").isin(months)))
         target = f"{lake}/{t}"
-        T.replace_table(rows.withColumnRenamed("_month", "month"), target, partition_by=["month"])
+        table = T.land_partitions(rows.withColumnRenamed("_month", "month"), target, ["month"])
         source = rows.groupBy(F.col("_month").alias("month")).agg(
             F.count(F.lit(1)).alias("source_rows"))
-        landed = (spark.read.parquet(target)
+        landed = (table
                   .groupBy(F.col("month").cast("string").alias("month"))
                   .agg(F.count(F.lit(1)).alias("landed_rows")))
         expected = spark.createDataFrame([(t, m) for m in months], "taxi_type string, month string")

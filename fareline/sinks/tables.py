@@ -113,6 +113,13 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
                 empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
+def land_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Replace the partitions that ``df`` holds, leave all others, and read the table back."""
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    return read_or_empty(df.sparkSession, path, df.schema)
+
+
 def merge_upsert(batch: DataFrame, path: str, key: list[str], partition_col: str) -> None:
     """Update target rows whose key is in the batch and insert the rest.
 

@@ -146,8 +146,16 @@ def late_rows(messages: DataFrame, spec: WindowSpec) -> DataFrame:
 
 def message_stream(spark: SparkSession, folder: str, file_glob: str | None = "ride_messages.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of message rows from Parquet files in ``folder``."""
+    """A stream of message rows from Parquet files in ``folder``.
+
+    ``file_glob`` names the files to read, or a table in ``folder`` that is itself a folder
+    of part files.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob and "*" not in file_glob:
+        table = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob}")
+        if table.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(table):
+            folder, file_glob = table.toString(), None
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
