@@ -1,33 +1 @@
-"""Column-level functions: time conversions, fingerprints, cleaning casts."""
-
-from fareline.functions.columns import (
-    EVENT_TIME_FORMAT,
-    duration_hours,
-    exact_avg,
-    exact_sum,
-    file_month,
-    file_taxi_type,
-    format_event_time,
-    from_epoch_millis,
-    micros,
-    nan_to_null,
-    ntz_from_micros,
-    ntz_literal,
-    parse_event_time,
-    row_fingerprint,
-    shortest_decimal_text,
-    to_day,
-    to_double_or,
-    to_epoch_millis,
-    to_int,
-    to_int_or,
-    tumbling_start_micros,
-)
-
-__all__ = [
-    "EVENT_TIME_FORMAT", "duration_hours", "exact_avg", "exact_sum", "file_month",
-    "file_taxi_type", "format_event_time", "from_epoch_millis", "micros", "nan_to_null",
-    "ntz_from_micros", "ntz_literal", "parse_event_time", "row_fingerprint",
-    "shortest_decimal_text", "to_day", "to_double_or", "to_epoch_millis", "to_int",
-    "to_int_or", "tumbling_start_micros",
-]
+"""Column expressions shared by the jobs."""

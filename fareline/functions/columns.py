@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 # Wire format of zone-less event times in messages and CSV exports.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Money and distance sums are taken over integer micro-units so that the
-# result does not depend on the order in which partitions are combined.
 _MICRO = 1_000_000
 
 
@@ -56,20 +54,6 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(x), F.lit(None)).otherwise(x)
 
 
-def exact_sum(c: str | Column) -> Column:
-    """Sum of a money-like double, exact to six decimals and order independent.
-
-    Skips nulls; null when every input is null.
-    """
-    micros = F.round(col_(c) * F.lit(_MICRO)).cast("long")
-    return F.sum(micros) / F.lit(float(_MICRO))
-
-
-def exact_avg(c: str | Column) -> Column:
-    """Average built from :func:`exact_sum`; null when every input is null."""
-    return exact_sum(c) / F.count(col_(c))
-
-
 def micros(c: str | Column) -> Column:
     """Epoch microseconds of a timestamp; zone-less values are read as UTC."""
     return F.unix_micros(col_(c).cast("timestamp"))

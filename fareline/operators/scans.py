@@ -78,7 +78,7 @@ def range_segments(df: DataFrame, order: list[str], partition: list[str] | None
     key = F.unix_micros(lead.cast("timestamp")) if dtype.startswith("timestamp") else lead
     df = df.withColumn("_segment_key", key.cast("double"))
     probabilities = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile("_segment_key", probabilities, 0.001))) if n > 1 else []
+    bounds = sorted(set(df.approxQuantile("_segment_key", probabilities, 0.1 / n))) if n > 1 else []
     if not bounds:
         return df.withColumn(output, F.lit(0)).drop("_segment_key")
     edges = F.array(*[F.lit(float(b)) for b in bounds])

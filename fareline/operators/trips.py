@@ -15,9 +15,6 @@ from fareline.sources.tables import DROPOFF, PICKUP
 DEDUPE_KEY = ["pickup_datetime", "dropoff_datetime", "vendor_id", "trip_distance"]
 SURVIVOR_ORDER = ["taxi_type", "fare_amount", "passenger_count", "payment_type"]
 
-# Largest lookup (rows) that is broadcast to every task; bigger sides shuffle.
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
 
 def staging_columns(df: DataFrame, taxi_type: str) -> DataFrame:
     """Map one raw layout to the staging columns used by deduplication and reports."""
@@ -118,12 +115,6 @@ def dedupe(df: DataFrame, keys: list[str] = DEDUPE_KEY,
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + carry])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a lookup only after checking it has at most ``max_rows`` rows."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def label_payment(trips: DataFrame, payment_types: DataFrame, on: str = "payment_type") -> DataFrame:
     """Add ``payment_type_description`` by a left join of ``on`` to ``payment_type_id``.
 
@@ -133,7 +124,6 @@ def label_payment(trips: DataFrame, payment_types: DataFrame, on: str = "payment
     lookup = payment_types.select(
         F.col("payment_type_id").cast("bigint").alias("_pt_id"),
         F.col("payment_type_name").alias("payment_type_description"))
-    lookup = broadcast_if_small(lookup)
     joined = trips.join(lookup, F.col(on).cast("bigint") == F.col("_pt_id"), "left")
     return joined.drop("_pt_id")
 
@@ -141,7 +131,6 @@ def label_payment(trips: DataFrame, payment_types: DataFrame, on: str = "payment
 def enrich_zones(trips: DataFrame, zones: DataFrame, on: str = "PULocationID") -> DataFrame:
     """Left join of trips to the zone lookup; unmatched trips keep null zone fields."""
     lookup = zones.select(F.col("LocationID").alias("_zone_id"), "Borough", "Zone", "service_zone")
-    lookup = broadcast_if_small(lookup)
     joined = trips.join(lookup, F.col(on).cast("bigint") == F.col("_zone_id"), "left")
     return joined.drop("_zone_id")
 

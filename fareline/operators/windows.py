@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.columns import exact_sum, micros, tumbling_start_micros
+from fareline.functions.columns import micros, tumbling_start_micros
 from fareline.operators.scans import join_null_safe, running_max
 from fareline.sinks.tables import materialize
 
@@ -25,7 +25,7 @@ def tumbling_counts(df: DataFrame, time_col: str, width_seconds: int, key: str,
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     for name, column in (sums or {}).items():
-        aggs.append(exact_sum(column).alias(name))
+        aggs.append(F.sum(column).alias(name))
     grouped = df.groupBy(start.alias("_w"), F.col(key).alias(key)).agg(*aggs)
     return grouped.select(F.timestamp_micros("_w").cast(out_type).alias("window_start"),
                           key, *[a for a in grouped.columns if a not in ("_w", key)])

@@ -9,7 +9,7 @@ tables, and appends the run to the load log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.nested import child_tables, flatten_structs
@@ -40,23 +40,26 @@ def default_run(pages: DataFrame, endpoint: str) -> str:
 
 
 def load_log(pages: DataFrame) -> DataFrame:
-    """One row per run: pages used, records in them, failed requests, status and times."""
+    """One row per run: pages used, records in them, failed requests, status and times.
+
+    A run that found nothing needs no pages and counts as loaded, with 0 records.
+    """
     per_run = pages.groupBy("run_id").agg(
         F.first("endpoint").alias("endpoint"),
         F.count_if(F.col("http_status") != 200).alias("failed_requests"),
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("finished_at"))
 
-    trips = A.trip_pages_used(pages.where(F.col("endpoint") == A.TRIPS_ENDPOINT))
+    trips = A.trip_pages(pages.where(F.col("endpoint") == A.TRIPS_ENDPOINT))
     trip_runs = trips.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum(F.json_array_length("body")).cast("bigint").alias("records"),
+        F.count_if("used").alias("pages"),
+        F.sum(F.when(F.col("used"), F.col("n_records"))).cast("bigint").alias("records"),
         F.max(F.col("first_empty") - 1).alias("_needed"))
 
-    books = A.book_pages_used(pages.where(F.col("endpoint") == A.BOOKS_ENDPOINT))
+    books = A.book_pages(pages.where(F.col("endpoint") == A.BOOKS_ENDPOINT))
     book_runs = books.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum(F.size("page.docs")).cast("bigint").alias("records"),
+        F.count_if("used").alias("pages"),
+        F.sum(F.when(F.col("used"), F.size("page.docs"))).cast("bigint").alias("records"),
         F.max(F.ceil(F.col("page.numFound") / F.col("page_limit"))).alias("_needed"))
 
     used = trip_runs.unionByName(book_runs)
@@ -85,9 +88,9 @@ def _require_complete(log_row: DataFrame, what: str) -> None:
 # ------------------------------------------------------------------ trips API
 
 def trip_tables(pages: DataFrame) -> dict[str, DataFrame]:
-    """Trips API records as a flat parent table and the fare-extras child table."""
+    """Trips API records as a flat parent table and the fare-extras child table, linked by ``record_index``."""
     records = A.trip_records(pages)
-    flat = flatten_structs(records.select("record.*"))
+    flat = flatten_structs(records.select("record_index", "record.*"))
     extras = child_tables(records.select("record_index", "record.*"), "trips", "record_index")
     child = extras["trips__fare_breakdown__extras"].select(
         F.col("parent_key").alias("record_index"), "position", "value")
@@ -114,7 +117,7 @@ def trip_api_replace_load(spark: SparkSession, root: str, run_id: str | None = N
                           warehouse: str | None = None) -> DataFrame:
     """Load one run of the trips API into a table, replacing the previous load."""
     warehouse, _ = load_trip_api(spark, root, run_id, warehouse)
-    return spark.read.parquet(f"{warehouse}/trips").drop("_load_id")
+    return spark.read.parquet(f"{warehouse}/trips").drop("record_index", "_load_id")
 
 
 @job
@@ -134,13 +137,21 @@ BOOK_LIST_TABLES = ["books__author_key", "books__author_name", "books__language"
 
 
 def book_tables(pages: DataFrame, load_id: str) -> dict[str, DataFrame]:
-    """Book docs as the parent ``books`` table and one child table per list."""
+    """Book docs as the parent ``books`` table and one child table per list.
+
+    Rows that can be parents have a ``row_id``; child rows hold it as ``parent_row_id``.
+    """
+    def row_id(key: str) -> Column:
+        return F.sha2(F.concat_ws("\u0001", F.lit(load_id), F.col(key)), 256)
+
     docs = T.materialize(A.book_docs(pages).drop("run_id"), "book-docs")
     parent = flatten_structs(docs).select(
-        "*", F.sha2(F.concat_ws("\u0001", F.lit(load_id), F.col("key")), 256).alias("row_id"),
-        F.lit(load_id).alias("load_id"))
+        "*", row_id("key").alias("row_id"), F.lit(load_id).alias("load_id"))
     out = {"books": parent}
-    out.update(child_tables(docs, "books", "key"))
+    for name, rows in child_tables(docs, "books", "key").items():
+        own = [row_id("key").alias("row_id")] if "key" in rows.columns else []
+        out[name] = rows.select("*", *own, row_id("parent_key").alias("parent_row_id"),
+                                F.lit(load_id).alias("load_id"))
     return out
 
 

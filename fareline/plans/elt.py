@@ -23,7 +23,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.columns import exact_avg, exact_sum, ntz_literal
+from fareline.functions.columns import ntz_literal
 from fareline.operators import checks as C
 from fareline.operators.trips import dedupe, label_payment, staging_trips
 from fareline.session import job, scratch_path
@@ -176,8 +176,8 @@ def daily_report(staged: DataFrame) -> DataFrame:
     return (staged.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "taxi_type",
                            "payment_type_description")
             .agg(F.count(F.lit(1)).alias("total_trips"),
-                 exact_sum("fare_amount").alias("total_fare_amount"),
-                 exact_avg("trip_distance").alias("avg_trip_distance"))
+                 F.sum("fare_amount").alias("total_fare_amount"),
+                 F.avg("trip_distance").alias("avg_trip_distance"))
             .select(*REPORT_COLUMNS))
 
 
@@ -387,10 +387,7 @@ def _report_sql(staged: str) -> str:
     return f"""
 SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type, payment_type_description,
        COUNT(*) AS total_trips,
-       CAST(SUM(CAST(ROUND(fare_amount * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0
-         AS total_fare_amount,
-       CAST(SUM(CAST(ROUND(trip_distance * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0
-         / COUNT(trip_distance) AS avg_trip_distance
+       SUM(fare_amount) AS total_fare_amount, AVG(trip_distance) AS avg_trip_distance
 FROM ({staged}) GROUP BY 1, 2, 3
 """
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.session import job
+from fareline.session import job, scratch_path
+from fareline.sinks import tables as T
 from fareline.functions.columns import duration_hours, ntz_literal
 from fareline.operators import checks as C
 from fareline.operators.trips import (
@@ -92,17 +93,29 @@ def hourly_zone_revenue_batch(spark: SparkSession, root: str) -> DataFrame:
                            sums={"total_revenue": "total_amount"})
 
 
+def upsert_windows(windows: DataFrame, path: str) -> DataFrame:
+    """Upsert windows by start and pickup zone into the table at ``path``; returns the table.
+
+    The table is partitioned by month, so only the months of ``windows`` are rewritten.
+    """
+    rows = windows.withColumn("month", F.date_format("window_start", "yyyy-MM"))
+    T.merge_upsert(rows, path, ["window_start", "PULocationID"], "month")
+    return windows.sparkSession.read.schema(rows.schema).parquet(path).select(*windows.columns)
+
+
 @job
-def green_five_minute_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Trips per pickup zone per epoch-aligned five-minute window of green pickups."""
-    return tumbling_counts(_green(spark, root), "lpep_pickup_datetime", 300, "PULocationID")
+def green_five_minute_counts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Trips per pickup zone per epoch-aligned five-minute window of green pickups, as a table."""
+    counts = tumbling_counts(_green(spark, root), "lpep_pickup_datetime", 300, "PULocationID")
+    return upsert_windows(counts, table or scratch_path(spark, "green-five-minute-counts"))
 
 
 @job
-def green_hourly_tips(spark: SparkSession, root: str) -> DataFrame:
-    """Tip totals per pickup zone per clock hour of green pickups."""
-    return tumbling_counts(_green(spark, root), "lpep_pickup_datetime", 3600, "PULocationID",
+def green_hourly_tips(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Tip totals per pickup zone per clock hour of green pickups, as a table."""
+    tips = tumbling_counts(_green(spark, root), "lpep_pickup_datetime", 3600, "PULocationID",
                            sums={"total_tip": "tip_amount"}, count_as=None)
+    return upsert_windows(tips, table or scratch_path(spark, "green-hourly-tips"))
 
 
 @job
@@ -229,12 +242,7 @@ def trips_in_closed_date_range(spark: SparkSession, root: str, start: str = "202
 
 # ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of the reports above, over tables named as the inputs;
-# the test suite runs them on DuckDB and compares results. Money sums use the
-# same integer micro-units as ``exact_sum``.
-
-def _micro_sum(col: str) -> str:
-    return f"CAST(SUM(CAST(ROUND({col} * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0"
-
+# the test suite runs them on DuckDB and compares results.
 
 DAY_TRIP_COUNT_SQL = """
 SELECT COUNT(*) AS trip_count FROM yellow_trips
@@ -275,7 +283,7 @@ FROM yellow_trips t LEFT JOIN taxi_zones z ON CAST(t.PULocationID AS BIGINT) = z
 
 HOURLY_ZONE_REVENUE_SQL = f"""
 SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, PULocationID,
-       COUNT(*) AS num_trips, {_micro_sum('total_amount')} AS total_revenue
+       COUNT(*) AS num_trips, SUM(total_amount) AS total_revenue
 FROM yellow_trips GROUP BY 1, 2
 """
 
@@ -288,7 +296,7 @@ FROM green_trips GROUP BY 1, 2
 
 GREEN_HOURLY_TIPS_SQL = f"""
 SELECT date_trunc('hour', lpep_pickup_datetime) AS window_start, PULocationID,
-       {_micro_sum('tip_amount')} AS total_tip
+       SUM(tip_amount) AS total_tip
 FROM green_trips GROUP BY 1, 2
 """
 

@@ -125,16 +125,18 @@ def merge_upsert(batch: DataFrame, path: str, key: list[str], partition_col: str
 
     ``partition_col`` must be a function of the key (as the pickup date is of
     the pickup time), so matching rows share partitions: only partitions that
-    the batch touches are rewritten. Batch keys must be unique.
+    the batch touches are rewritten. Batch keys must be unique; null counts as a value.
     """
     spark = batch.sparkSession
+    batch = materialize(batch, "upsert-batch")
     repeated = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise ValueError("merge_upsert: batch keys repeat")
     target = read_or_empty(spark, path, batch.schema)
-    touched = batch.select(partition_col).distinct()
-    kept = (target.join(touched, [partition_col], "left_semi")
-            .join(batch.select(*key), key, "left_anti"))
+    touched = batch.select(F.col(partition_col).alias("_touched")).distinct()
+    new = batch.select(*[F.col(k).alias(f"_new_{k}") for k in key])
+    kept = (target.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
+            .join(new, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key], "left_anti"))
     merged = materialize(kept.unionByName(batch), "upsert")
     (clustered(merged, [partition_col]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
@@ -150,15 +152,15 @@ def delete_insert(batch: DataFrame, path: str, partition_col: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
-def merge_insert_only(source: DataFrame, path: str, key: str) -> DataFrame:
+def merge_insert_only(source: DataFrame, path: str, *key: str) -> DataFrame:
     """Insert source rows whose key is not yet in the target; never update.
 
     Rows sharing a key within one source are all inserted. Returns the rows
     that were appended.
     """
     spark = source.sparkSession
-    target_keys = read_or_empty(spark, path, source.schema).select(key).distinct()
-    new_rows = materialize(source.join(target_keys, [key], "left_anti"), "insert-only")
+    target_keys = read_or_empty(spark, path, source.schema).select(*key).distinct()
+    new_rows = materialize(source.join(target_keys, list(key), "left_anti"), "insert-only")
     new_rows.write.mode("append").parquet(path)
     return new_rows
 

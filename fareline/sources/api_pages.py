@@ -48,30 +48,31 @@ def first_success(pages: DataFrame, page_col: str) -> DataFrame:
     return ok.join(best, ["run_id", page_col, "request_id"], "left_semi")
 
 
-def trip_pages_used(pages: DataFrame) -> DataFrame:
-    """Trips pages a load uses: numbers 1 up to, not including, the first empty page.
+def trip_pages(pages: DataFrame) -> DataFrame:
+    """Trips pages with a 200 response; ``used`` are those before the first empty page.
 
-    Adds ``is_empty`` and ``first_empty`` (per run). Pages without a 200
+    Adds ``n_records`` and ``first_empty`` (per run). Pages without a 200
     response are absent; callers compare the count with ``first_empty - 1``.
     """
-    ok = first_success(pages, "page_number").withColumn(
-        "is_empty", F.json_array_length("body") == 0)
-    empties = (ok.where("is_empty").groupBy("run_id")
+    ok = first_success(pages, "page_number").withColumn("n_records", F.json_array_length("body"))
+    empties = (ok.where("n_records = 0").groupBy("run_id")
                .agg(F.min("page_number").alias("first_empty")))
-    used = ok.join(empties, ["run_id"], "left")
-    return used.where(F.col("first_empty").isNull() | (F.col("page_number") < F.col("first_empty")))
+    return ok.join(empties, ["run_id"], "left").withColumn(
+        "used", F.col("first_empty").isNull() | (F.col("page_number") < F.col("first_empty")))
 
 
 def trip_records(pages: DataFrame) -> DataFrame:
     """Records of the used trip pages with their 0-based index across pages, in page order.
 
-    The page offsets come from a per-run running sum over the (few) used pages.
+    The page offsets come from a running sum over page numbers and record counts
+    only; bodies stay spread over the tasks.
     """
-    used = trip_pages_used(pages).withColumn("_n", F.json_array_length("body"))
+    used = trip_pages(pages).where("used")
     w = (Window.partitionBy("run_id").orderBy("page_number")
          .rowsBetween(Window.unboundedPreceding, -1))
-    used = used.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    parsed = used.select("run_id", "page_number", "_offset",
+    offsets = used.select("run_id", "page_number",
+                          F.coalesce(F.sum("n_records").over(w), F.lit(0)).alias("_offset"))
+    parsed = used.join(offsets, ["run_id", "page_number"]).select("run_id", "page_number", "_offset",
                          F.posexplode(F.from_json("body", f"array<struct<{TRIP_RECORD_FIELDS}>>"))
                          .alias("_pos", "record"))
     return parsed.select("run_id", "page_number",
@@ -79,17 +80,17 @@ def trip_records(pages: DataFrame) -> DataFrame:
                          "record")
 
 
-def book_pages_used(pages: DataFrame) -> DataFrame:
-    """Book pages a load uses: per offset the first 200 response, offsets below numFound."""
+def book_pages(pages: DataFrame) -> DataFrame:
+    """Per offset the first 200 response, parsed; ``used`` are the offsets below numFound."""
     ok = first_success(pages, "page_offset").withColumn(
         "page", F.from_json("body", BOOK_PAGE_SCHEMA))
-    return ok.where(F.col("page_offset") < F.col("page.numFound"))
+    return ok.withColumn("used", F.col("page_offset") < F.col("page.numFound"))
 
 
 def book_docs(pages: DataFrame) -> DataFrame:
     """Distinct book docs of the used pages: a repeated key keeps its first
     occurrence by page offset and position in the page."""
-    used = book_pages_used(pages)
+    used = book_pages(pages).where("used")
     docs = used.select("run_id", "page_offset", F.posexplode("page.docs").alias("_pos", "doc"))
     # (page_offset, position) is unique within a run, so the minimum struct picks
     # the first occurrence; one aggregate, no join back.

@@ -117,8 +117,10 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_positional(spark: SparkSession, path: str, schema: str,
                         null_values: tuple[str, ...] = ("",)) -> DataFrame:
     """Headed (optionally gzip) CSV files bound by position to ``schema``; a
-    malformed line fails the read. Gzip files are not splittable, so each file is
+    malformed line fails the read, and each of ``null_values`` reads as null. Gzip files are not splittable, so each file is
     read by one task; many monthly files still spread over the cluster."""
-    reader = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-              .option("nullValue", null_values[0]))
-    return reader.csv(path)
+    fields = spark.createDataFrame([], schema).schema.fields
+    texts = (spark.read.schema(", ".join(f"`{f.name}` string" for f in fields))
+             .option("header", True).option("mode", "FAILFAST").csv(path))
+    return texts.select(*[F.when(~F.col(f"`{f.name}`").isin(*null_values), F.col(f"`{f.name}`"))
+                          .cast(f.dataType).alias(f.name) for f in fields])

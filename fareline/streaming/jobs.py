@@ -77,30 +77,24 @@ def mark_late(messages: DataFrame, spec: WindowSpec, prior_max_us: int | None =
 
 
 def tumbling_state(kept: DataFrame, spec: WindowSpec) -> DataFrame:
-    """Per (window start, key): row count and exact micro-unit sums (mergeable)."""
+    """Per (window start, key): row count and sums, which later batches add to."""
     start = tumbling_start_micros(F.col("_event_us"), spec.seconds)
     aggs = [F.count(F.lit(1)).alias("n")]
     for name, column in spec.sums.items():
-        aggs.append(F.sum(F.round(F.col(column) * F.lit(_US)).cast("long")).alias(f"s_{name}"))
-        aggs.append(F.count(F.col(column)).alias(f"c_{name}"))
+        aggs.append(F.sum(column).alias(name))
     return kept.groupBy(start.alias("window_us"), spec.key).agg(*aggs)
 
 
 def merge_tumbling(a: DataFrame, b: DataFrame, spec: WindowSpec) -> DataFrame:
-    cols = ["n"] + [f"{p}_{name}" for name in spec.sums for p in ("s", "c")]
-    merged = a.unionByName(b)
-    return (merged.groupBy("window_us", spec.key)
-            .agg(*[F.sum(c).cast("long").alias(c) for c in cols]))
+    return (a.unionByName(b).groupBy("window_us", spec.key)
+            .agg(*[F.sum(c).alias(c) for c in ("n", *spec.sums)]))
 
 
 def tumbling_table(state: DataFrame, spec: WindowSpec, out_type: str = "timestamp") -> DataFrame:
     cols = [F.timestamp_micros("window_us").cast(out_type).alias("window_start"), F.col(spec.key)]
     if spec.count_as:
         cols.append(F.col("n").cast("bigint").alias(spec.count_as))
-    for name in spec.sums:
-        total = F.when(F.col(f"c_{name}") > 0, F.col(f"s_{name}") / F.lit(float(_US)))
-        cols.append(total.alias(name))
-    return state.select(*cols)
+    return state.select(*cols, *spec.sums)
 
 
 def window_state(kept: DataFrame, spec: WindowSpec) -> DataFrame:

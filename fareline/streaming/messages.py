@@ -42,6 +42,8 @@ TOPIC_FIELDS = {
             ("trip_distance", "double"), ("tip_amount", "double"), ("total_amount", "double")],
 }
 _US = 1_000_000
+# Epoch milliseconds of the years 1 to 9999; other event times count as missing.
+EVENT_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def value_text(value: str = "value") -> Column:
@@ -52,9 +54,13 @@ def object_keys(text: Column) -> Column:
     """Keys of a JSON object, null when the text is not a JSON object.
 
     Parsed as a map so that objects holding ``NaN`` (as Python producers write
-    it) still count as objects; a byte-order mark or truncated text does not.
+    it) still count as objects; a byte-order mark, truncated text, single quotes
+    or text after the object do not. The parser stops at the end of a value, so
+    the text is read as the first of two list items, which shows what follows it.
     """
-    return F.map_keys(F.from_json(text, "map<string,string>"))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<map<string,string>>",
+                        {"allowSingleQuotes": "false"})
+    return F.map_keys(F.when(F.size(items) == 2, F.get(items, F.lit(0))))
 
 
 def classify(messages: DataFrame) -> DataFrame:
@@ -104,7 +110,8 @@ def decode(messages: DataFrame, topic: str, keep_meta: bool = True) -> DataFrame
         *(["topic", "kafka_partition", "kafka_offset", "kafka_timestamp"] if keep_meta else []),
         *typed)
     if topic == RIDES:
-        event = F.timestamp_millis(F.col("tpep_pickup_datetime"))
+        pickup = F.col("tpep_pickup_datetime")
+        event = F.when(pickup.between(*EVENT_MILLIS), F.timestamp_millis(pickup))
     else:
         event = parse_event_time(F.col("lpep_pickup_datetime"))
     return df.withColumn("event_time", event).where(F.col("event_time").isNotNull())
