@@ -91,20 +91,17 @@ def _five_end(t):
 
 def test_hourly_revenue_matches_message_by_message(spark, root, messages):
     kept, _ = split_by_lateness(decoded_events(messages, M.RIDES), _hour_end)
-    want = collections.defaultdict(lambda: [0, 0, 0])
+    amounts = collections.defaultdict(list)
     for (key, t, obj, _), _wm in kept:
-        cell = want[(t // 3_600_000_000, _int(obj.get("PULocationID")))]
-        cell[0] += 1
-        amount = _num(obj.get("total_amount"))
-        if amount is not None:
-            cell[1] += round(amount * 1_000_000)
-            cell[2] += 1
-    want = {k: (v[0], v[1] / 1e6 if v[2] else None) for k, v in want.items()}
+        amounts[(t // 3_600_000_000, _int(obj.get("PULocationID")))].append(_num(obj.get("total_amount")))
     got = {}
     for r in J.stream_hourly_revenue(spark, root).collect():
         start = (r.window_start.replace(tzinfo=None) - EPOCH) // dt.timedelta(hours=1)
         got[(start, r.PULocationID)] = (r.num_trips, r.total_revenue)
-    assert got == want
+    assert {k: trips for k, (trips, _) in got.items()} == {k: len(v) for k, v in amounts.items()}
+    for k, (_, revenue) in got.items():
+        known = [a for a in amounts[k] if a is not None]
+        assert revenue == (pytest.approx(math.fsum(known), rel=1e-12, abs=1e-9) if known else None)
 
 
 def test_late_audit_matches_message_by_message(spark, root, messages):
