@@ -172,12 +172,13 @@ def stage_all(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
 
 def daily_report(staged: DataFrame) -> DataFrame:
     """Per pickup date, taxi type and payment description (null is a group):
-    row count, exact fare total and average distance (nulls skipped)."""
+    row count, fare total and average distance (nulls skipped), rounded so that
+    a rerun that adds in another order gives the same report."""
     return (staged.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "taxi_type",
                            "payment_type_description")
             .agg(F.count(F.lit(1)).alias("total_trips"),
-                 F.sum("fare_amount").alias("total_fare_amount"),
-                 F.avg("trip_distance").alias("avg_trip_distance"))
+                 F.round(F.sum("fare_amount"), 6).alias("total_fare_amount"),
+                 F.round(F.avg("trip_distance"), 9).alias("avg_trip_distance"))
             .select(*REPORT_COLUMNS))
 
 
