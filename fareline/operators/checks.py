@@ -89,16 +89,17 @@ def enforce(results: DataFrame, what: str) -> None:
         raise CheckFailed(f"{what}: failed checks {failed}")
 
 
-def check_custom(spark, sql: str, expected: int, name: str = "custom") -> DataFrame:
-    """A scalar SQL query compared with an expected value (true counts as 1).
+def check_values(spark, checks: list[tuple[str, str, int]]) -> DataFrame:
+    """Compare the single value of each SQL text with an expected whole number.
 
-    Used for table-level rules such as "the table is not empty"; the query
-    runs on Spark and only its single value reaches the driver.
+    ``checks`` holds (name, SQL text, expected). True counts as 1 and false as 0; a null
+    value never passes. The texts run on Spark and only their values reach the driver.
     """
-    rows = spark.sql(sql).limit(2).collect()
-    if len(rows) != 1 or len(rows[0]) != 1:
-        raise ValueError("a custom check must return exactly one value")
-    value = rows[0][0]
-    value = int(value) if value is not None else None
-    violations = 0 if value == expected else 1
-    return spark.createDataFrame([(name, sql, violations, violations == 0)], RESULT_SCHEMA)
+    results = []
+    for name, sql, expected in checks:
+        rows = spark.sql(sql).limit(2).collect()
+        if len(rows) != 1 or len(rows[0]) != 1:
+            raise ValueError(f"{name}: a custom check must return exactly one value")
+        value = rows[0][0]
+        results.append((name, expected, None if value is None else int(value), value == expected))
+    return spark.createDataFrame(results, "check string, expected bigint, value bigint, passed boolean")

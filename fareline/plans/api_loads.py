@@ -30,6 +30,12 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_pages")
 
 
+@job
+def api_load_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that a run needs but never got, so that a repair fetches just those again."""
+    return A.missing_pages(read_table(spark, root, "partial_api_pages"))
+
+
 def default_run(pages: DataFrame, endpoint: str) -> str:
     """The earliest run of an endpoint (one value)."""
     row = (pages.where(F.col("endpoint") == endpoint)

@@ -28,7 +28,8 @@ from fareline.operators import checks as C
 from fareline.operators.trips import dedupe, label_payment, staging_trips
 from fareline.session import job, scratch_path
 from fareline.sinks import tables as T
-from fareline.sources.tables import read_table, scan_month_range, report_missing
+from fareline.sources.tables import (TAXI_TYPES, no_trips, read_monthly_files, read_table, report_missing,
+                                     scan_month_range)
 
 log = logging.getLogger(__name__)
 
@@ -96,12 +97,10 @@ def _whole_day(value) -> bool:
     return len(text) <= 10 or text[10:].strip() in ("", "00:00:00", "T00:00:00")
 
 
-def window_days(start, end) -> list[_dt.date]:
-    """Calendar days touched by the half-open window [start, end)."""
-    first, last = _day(start), _day(end)
-    if _whole_day(end):
-        last -= _dt.timedelta(days=1)
-    return [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+def window_days(start, end) -> tuple[_dt.date, _dt.date]:
+    """First and last calendar day that the half-open window [start, end) touches."""
+    last = _day(end)
+    return _day(start), last - _dt.timedelta(days=1) if _whole_day(end) else last
 
 
 def in_window(col: str, start, end):
@@ -139,19 +138,25 @@ def staged_checks(staged: DataFrame) -> DataFrame:
 def stage_window(spark: SparkSession, root: str, start, end, wh: Warehouse,
                  label_on: str = "payment_type") -> DataFrame:
     """Rebuild the staged table's window; returns the staged rows of the window."""
-    rows = staged_rows(*read_sources(spark, root), start=start, end=end, label_on=label_on)
+    return stage_sources(*read_sources(spark, root), start, end, wh, label_on)
+
+
+def stage_sources(yellow: DataFrame, green: DataFrame, payment_types: DataFrame, start, end,
+                  wh: Warehouse, label_on: str = "payment_type") -> DataFrame:
+    """Rebuild the staged table's window from the given trips."""
+    rows = staged_rows(yellow, green, payment_types, start=start, end=end, label_on=label_on)
     rows = rows.withColumn("pickup_date", F.to_date("pickup_datetime"))
     days = window_days(start, end)
     if not (_whole_day(start) and _whole_day(end)):
         # Partial days: keep the target's rows of those days that lie outside the
-        # window (replace_partitions materialises before overwriting them).
-        outside = (T.read_or_empty(spark, wh.staged, STAGED_SCHEMA)
-                   .where(F.col("pickup_date").isin(days))
+        # window, written elsewhere before their partitions are replaced.
+        outside = (T.read_or_empty(wh.spark, wh.staged, STAGED_SCHEMA)
+                   .where(F.col("pickup_date").between(*days))
                    .where(~in_window("pickup_datetime", start, end)))
-        rows = outside.unionByName(rows)
-    T.replace_partitions(rows, wh.staged, "pickup_date", days)
-    staged = (spark.read.schema(STAGED_SCHEMA).parquet(wh.staged)
-              .where(F.col("pickup_date").isin(days))
+        rows = T.materialize(outside.unionByName(rows), "partial-days")
+    T.replace_partitions(rows, wh.staged, "pickup_date", *days)
+    staged = (T.read_or_empty(wh.spark, wh.staged, STAGED_SCHEMA)
+              .where(F.col("pickup_date").between(*days))
               .where(in_window("pickup_datetime", start, end)))
     wh.record_checks(staged_checks(staged), "staged_trips")
     return staged.select(*STAGED_COLUMNS)
@@ -195,15 +200,12 @@ def report_window(spark: SparkSession, wh: Warehouse, start, end) -> DataFrame:
     """
     if not (_whole_day(start) and _whole_day(end)):
         raise ValueError("report windows must be whole days")
-    days = window_days(start, end)
-    staged = (spark.read.schema(STAGED_SCHEMA).parquet(wh.staged)
-              .where(F.col("pickup_date").isin(days)))
-    kept = (T.read_or_empty(spark, wh.report, REPORT_SCHEMA)
-            .where(~F.col("pickup_date").isin(days)))
+    in_days = F.coalesce(F.col("pickup_date").between(*window_days(start, end)), F.lit(False))
+    staged = T.read_or_empty(spark, wh.staged, STAGED_SCHEMA).where(in_days)
+    kept = T.read_or_empty(spark, wh.report, REPORT_SCHEMA).where(~in_days)
     merged = T.materialize(kept.unionByName(daily_report(staged)), "report")
     T.replace_table(merged, wh.report)
-    report = (spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
-              .where(F.col("pickup_date").isin(days)))
+    report = spark.read.schema(REPORT_SCHEMA).parquet(wh.report).where(in_days)
     wh.record_checks(report_checks_of(report), "trips_report")
     return report
 
@@ -360,6 +362,73 @@ def trips_delete_insert(spark: SparkSession, root: str, warehouse: str | None =
     return spark.read.schema(STAGED_SCHEMA).parquet(wh.staged).select(*STAGED_COLUMNS)
 
 
+def run_folder_window(spark: SparkSession, folder: str, payment_types: DataFrame, start=DEFAULT_START,
+                      end=DEFAULT_END, taxi_types=TAXI_TYPES, warehouse: str | None = None) -> DataFrame:
+    """The whole incremental run from a folder of monthly Parquet files, found by name.
+
+    Only files of months with a day in the window are read, so a trip filed under another
+    month is not seen. A month without a file is reported. Returns the window's report rows.
+    """
+    wh = Warehouse(spark, warehouse)
+    first, last = window_days(start, end)
+    months = read_monthly_files(spark, folder, first, last, taxi_types)
+    report_missing(months.missing_months, "ingestion")
+    for taxi_type, trips in months.trips.items():
+        T.append_rows(trips, f"{wh.ingestion}/taxi_type={taxi_type}")
+    yellow, green = (months.trips.get(t, no_trips(spark, t)) for t in ("yellow", "green"))
+    stage_sources(yellow, green, payment_types, start, end, wh)
+    return report_window(spark, wh, start, end)
+
+
+def year_windows(spark: SparkSession, root: str, year: int = 2024) -> list[tuple[str, str]]:
+    """The months of a year as run windows; the first and last reach out to all other pickups."""
+    yellow, green, _ = read_sources(spark, root)
+    pickups = staging_trips(yellow, green).agg(F.to_date(F.min("pickup_datetime")),
+                                               F.date_add(F.max("pickup_datetime"), 1)).collect()[0]
+    bounds = [_dt.date(year, month, 1) for month in range(1, 13)] + [_dt.date(year + 1, 1, 1)]
+    bounds[0] = min(bounds[0], pickups[0] or bounds[0])
+    bounds[-1] = max(bounds[-1], pickups[1] or bounds[-1])
+    return [(str(start), str(end)) for start, end in zip(bounds, bounds[1:])]
+
+
+@job
+def staged_trips_history(spark: SparkSession, root: str, windows: list[tuple[str, str]] | None = None,
+                         warehouse: str | None = None) -> DataFrame:
+    """Rows of the staged table per pickup date after each run window, to audit refreshes."""
+    wh = Warehouse(spark, warehouse)
+    history = wh.table("staged_history")
+    for number, (start, end) in enumerate(windows or year_windows(spark, root), 1):
+        stage_window(spark, root, start, end, wh)
+        counts = (T.read_or_empty(spark, wh.staged, STAGED_SCHEMA).groupBy("pickup_date")
+                  .agg(F.count(F.lit(1)).alias("row_count")))
+        T.append_rows(counts.select(F.lit(number).alias("run_number"), ntz_literal(start).alias("window_start"),
+                                    ntz_literal(end).alias("window_end"), "pickup_date", "row_count"), history)
+    return spark.read.parquet(history)
+
+
+# Checks of the staged trips and their report: name, SQL text with one value, expected number.
+TABLE_CHECKS = [
+    ("row_count_positive", "SELECT COUNT(*) > 0 FROM staged_trips", 1),
+    ("unreported_trips", "SELECT (SELECT COUNT(*) FROM staged_trips) - "
+                         "(SELECT COALESCE(SUM(total_trips), 0) FROM trips_report)", 0),
+    ("unlabelled_trips", "SELECT COUNT(*) FROM staged_trips WHERE payment_type_description IS NULL", 0),
+    ("reversed_trips", "SELECT COUNT(*) FROM staged_trips WHERE dropoff_datetime < pickup_datetime", 0),
+]
+
+
+@job
+def custom_sql_checks(spark: SparkSession, root: str, checks: list[tuple[str, str, int]] = TABLE_CHECKS,
+                      warehouse: str | None = None) -> DataFrame:
+    """Checks written as SQL over the views ``staged_trips`` and ``trips_report`` of all trips."""
+    wh = Warehouse(spark, warehouse)
+    T.register_view(stage_all(spark, root, wh), "staged_trips")
+    T.register_view(report_all(spark, wh), "trips_report")
+    results = C.check_values(spark, checks)
+    for row in results.where("NOT passed").collect():
+        log.warning("check failed: %s", row)
+    return results
+
+
 # ---------------------------------------------------------------- SQL statements
 # Plain SQL statements of the staging and report jobs with their default
 # windows, over tables named as the inputs; the test suite runs them on DuckDB.

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import functools
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -62,9 +65,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/fareline/{label}-{uuid.uuid4().hex}"
+    parent = _scratch_folder.get() or f"{checkpoint_root(spark)}/fareline"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession, label: str) -> Iterator[None]:
+    """Scratch tables written inside the block go to one new folder, removed at its end."""
+    folder = scratch_path(spark, label)
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
 def job(fn):

@@ -89,28 +89,26 @@ def write_new(df: DataFrame, path: str, files: int | None = None) -> None:
     out.write.mode("errorifexists").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str,
-                       window_values: list | None = None) -> None:
-    """Replace the partitions of ``partition_col`` that ``df`` holds (dynamic overwrite).
-
-    Partitions listed in ``window_values`` but absent from ``df`` are replaced
-    by an empty partition, so a rerun over a window that lost its input clears
-    it instead of leaving stale rows. ``window_values`` is bounded by the
-    window's length (days of a run window), so it is built on the driver.
+def replace_partitions(df: DataFrame, path: str, partition_col: str, first, last) -> None:
+    """Replace the partitions from ``first`` to ``last``, both included, by the rows of ``df``.
+
+    All of ``df`` lies in that range. A stored partition that ``df`` lacks is emptied, so a
+    rerun over a window that lost its input leaves no stale rows. Only when the range already
+    holds partitions are the new rows written to a passing copy first, to know their values.
     """
     spark = df.sparkSession
-    if window_values:
-        # Computed once; the days it holds are then read from the written copy.
+    stored = (read_or_empty(spark, path, df.schema).where(F.col(partition_col).between(first, last))
+              .select(partition_col).distinct())
+    stored = {str(r[0]) for r in stored.collect()}
+    if stored:
         df = materialize(df, "window-rows")
     (clustered(df, [partition_col]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    if window_values:
-        present = {str(r[0]) for r in df.select(partition_col).distinct().collect()}
+    if stored:
+        stale = stored - {str(r[0]) for r in df.select(partition_col).distinct().collect()}
         body = StructType([f for f in df.schema.fields if f.name != partition_col])
-        empty = spark.createDataFrame([], body)
-        for value in window_values:
-            if str(value) not in present:
-                empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+        for value in sorted(stale):
+            spark.createDataFrame([], body).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
 def land_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:

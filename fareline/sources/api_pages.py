@@ -97,3 +97,37 @@ def book_docs(pages: DataFrame) -> DataFrame:
     first = docs.groupBy("run_id", F.col("doc.key").alias("_key")).agg(
         F.min(F.struct("page_offset", "_pos", "doc")).alias("_first"))
     return first.where(F.col("_key").isNotNull()).select("run_id", "_first.doc.*")
+
+
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """Pages that a run needs but has no 200 response for, with the requests made for them.
+
+    A trips run needs its pages before the first empty one, or up to the last requested
+    when none is empty; a search needs the offsets below its number of hits, and always 0.
+    Responses shrink to their record count before the shuffle, so bodies do not travel.
+    """
+    trips = F.col("endpoint") == TRIPS_ENDPOINT
+    ok = F.col("http_status") == 200
+    size = F.when(trips, F.json_array_length("body")).otherwise(
+        F.get_json_object("body", "$.numFound").try_cast("bigint"))
+    requested = (pages.where(F.col("endpoint").isin(TRIPS_ENDPOINT, BOOKS_ENDPOINT))
+                 .select("run_id", "endpoint", "request_id", "http_status", "page_limit", ok.alias("ok"),
+                         F.when(trips, F.col("page_number")).otherwise(F.col("page_offset")).alias("page"),
+                         F.when(ok, size).alias("size"))
+                 .groupBy("run_id", "endpoint", "page")
+                 .agg(F.count(F.lit(1)).alias("attempts"), F.max("ok").alias("ok"),
+                      F.max_by("http_status", "request_id").alias("last_status"),
+                      F.min_by("size", F.when(F.col("ok"), F.col("request_id"))).alias("size"),
+                      F.max("page_limit").alias("page_limit")))
+    runs = requested.groupBy("run_id", "endpoint").agg(
+        F.min(F.when(F.col("size") == 0, F.col("page"))).alias("first_empty"), F.max("page").alias("last_page"),
+        F.max("size").alias("hits"), F.max("page_limit").alias("page_limit"))
+    last = F.coalesce(F.col("first_empty") - 1, F.col("last_page"))
+    last_offset = F.greatest(F.coalesce("hits", F.lit(0)) - 1, F.lit(0)).cast("int")
+    needed = F.when(trips, F.when(last >= 1, F.sequence(F.lit(1), last))).otherwise(
+        F.sequence(F.lit(0), last_offset, F.col("page_limit")))
+    return (runs.select("run_id", "endpoint", F.explode(needed).alias("page"))
+            .join(requested.drop("page_limit", "size"), ["run_id", "endpoint", "page"], "left")
+            .where(~F.coalesce("ok", F.lit(False)))
+            .select("run_id", "endpoint", "page", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+                    "last_status"))

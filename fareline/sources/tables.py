@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.session import path_exists
+
 log = logging.getLogger(__name__)
 
 TAXI_TYPES = ("yellow", "green")
@@ -93,6 +95,39 @@ def scan_month_range(spark: SparkSession, root: str, start, end,
     return MonthScan(rows, missing)
 
 
+@dataclass
+class MonthlyFiles:
+    """Trips per taxi type that has a file, and the (taxi_type, month) pairs without one."""
+    trips: dict[str, DataFrame]
+    missing_months: DataFrame
+
+
+def read_monthly_files(spark: SparkSession, folder: str, start, end, taxi_types=TAXI_TYPES) -> MonthlyFiles:
+    """Monthly Parquet files of a folder, found by name, for the months from start to end.
+
+    Column types may differ from month to month: files are read one by one and unioned by
+    column name. ``source_file`` names the file of each trip.
+    """
+    trips, missing = {}, []
+    for taxi_type in taxi_types:
+        for month in month_list(start, end):
+            name = monthly_file_name(taxi_type, month)
+            path = f"{folder.rstrip('/')}/{name}"
+            if not path_exists(spark, path):
+                missing.append((taxi_type, month))
+                continue
+            rows = spark.read.parquet(path).withColumn("source_file", F.lit(name))
+            trips[taxi_type] = union_by_name([trips[taxi_type], rows]) if taxi_type in trips else rows
+    return MonthlyFiles(trips, spark.createDataFrame(missing, "taxi_type string, month string"))
+
+
+def no_trips(spark: SparkSession, taxi_type: str) -> DataFrame:
+    """An empty trip table with the columns that staging reads."""
+    return spark.createDataFrame([], f"VendorID int, {PICKUP[taxi_type]} timestamp_ntz, "
+                                 f"{DROPOFF[taxi_type]} timestamp_ntz, passenger_count double, "
+                                 "trip_distance double, fare_amount double, payment_type double")
+
+
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """Bag union aligned by column name; absent columns become null, numbers widen."""
     out = frames[0]

@@ -6,12 +6,13 @@ micro-batch in ``foreachBatch``:
 * the lateness rule is applied per message in arrival order, starting from
   the largest event time of earlier batches (kept in the job's state), so the
   result does not depend on how messages were cut into batches;
-* windowed jobs keep their state as small tables - per (window, zone) counts
-  and exact micro-unit sums for tumbling windows, per (gap bucket, zone)
-  summaries for sessions - and rebuild the keyed result table from them;
+* windowed jobs keep only open windows in their state: per (window, zone) counts
+  and sums for tumbling windows, per (gap bucket, zone) summaries for sessions.
+  A window that no later message can change is written once and leaves the state;
 * every output of batch ``k`` is written under ``batch=k`` and then recorded
   in a commit log. A replayed batch rewrites the same folders, and readers
-  take the latest committed batch, so restarts never count a window twice.
+  take finished windows of committed batches and open ones of the latest, so
+  restarts never count a window twice. Passing copies are removed after each batch.
 
 Offsets live in the query's checkpoint folder; each job has its own.
 The ``*_result`` functions compute the same tables from a static message
@@ -20,19 +21,22 @@ table, for backfills and for checking the stream.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import parse_event_time, tumbling_start_micros
-from fareline.operators.scans import range_segments, running_max
+from fareline.operators.scans import join_null_safe, range_segments, running_max
 from fareline.operators.windows import merge_buckets, session_buckets, sessions_from_buckets
-from fareline.session import job, scratch_path
+from fareline.session import job, passing_scratch, path_exists, scratch_path
 from fareline.sinks import tables as T
 from fareline.sources.tables import table_path
 from fareline.streaming import messages as M
 
+log = logging.getLogger(__name__)
+
 _US = 1_000_000
 COMMIT_SCHEMA = "batch_id bigint, max_event_us bigint, late_messages bigint"
 MESSAGE_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, "
@@ -107,6 +111,31 @@ def merge_state(a: DataFrame, b: DataFrame, spec: WindowSpec) -> DataFrame:
     return merge_tumbling(a, b, spec) if spec.kind == "tumbling" else merge_buckets(a, b)
 
 
+def finished_windows(state: DataFrame, spec: WindowSpec,
+                     watermark_us: int | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Result rows of finished and of open windows, and the state of the open ones.
+
+    A tumbling window is finished when it ends at or before the watermark. A session is
+    finished one gap after its end, as a kept message may still join it until then.
+    ``state`` is a stored table.
+    """
+    if spec.kind == "tumbling":
+        done = (F.col("window_us") + spec.seconds * _US <= F.lit(watermark_us)) if watermark_us is not None else F.lit(False)
+        return tumbling_table(state.where(done), spec), tumbling_table(state.where(~done), spec), state.where(~done)
+    sessions = T.materialize(result_table(state, spec, written=True), "sessions")
+    if watermark_us is None:
+        return sessions.where(F.lit(False)), sessions, state
+    done = F.unix_micros("window_end") + spec.seconds * _US <= F.lit(watermark_us)
+    still_open = sessions.where(~done)
+    start = F.min(F.unix_micros("window_start")).alias("_open_from")
+    if spec.per_key:
+        starts = still_open.groupBy(spec.key).agg(start)
+        kept = join_null_safe(state, starts, [spec.key]).where(F.col("last_us") >= F.col("_open_from"))
+    else:
+        kept = state.where(F.col("last_us") >= F.lit(still_open.agg(start).collect()[0][0]))
+    return sessions.where(done), still_open, kept.select(*state.columns)
+
+
 def result_table(state: DataFrame, spec: WindowSpec, written: bool = False) -> DataFrame:
     if spec.kind == "tumbling":
         return tumbling_table(state, spec)
@@ -189,32 +218,42 @@ class WindowBatchHandler:
     def _part(self, name: str, batch_id: int) -> str:
         return f"{self.folder}/{name}/batch={batch_id}"
 
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(self._part(name, batch_id))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        with passing_scratch(batch.sparkSession, "stream-batch"):
+            self.process(batch, batch_id)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark, spec = batch.sparkSession, self.spec
         log = CommitLog(spark, f"{self.folder}/_commits")
         previous = log.last_before(batch_id)
         prior_max = previous["max_event_us"] if previous else None
-        marked = T.materialize(mark_late(batch, self.spec, prior_max), "stream-batch")
-        kept = marked.where(~F.col("late"))
-        state = window_state(kept, self.spec)
+        marked = T.materialize(mark_late(batch, spec, prior_max), "marked")
+        stats = marked.agg(F.max("_event_us").alias("latest"), F.count_if("late").alias("late")).collect()[0]
+        latest = max((t for t in (prior_max, stats["latest"]) if t is not None), default=None)
+        watermark = None if latest is None else latest - M.WATERMARK_DELAY_SECONDS * _US
+
+        state = window_state(marked.where(~F.col("late")), spec)
         if previous is not None:
-            old = spark.read.parquet(self._part("state", previous["batch_id"]))
-            state = merge_state(old, state, self.spec)
-        state.write.mode("overwrite").parquet(self._part("state", batch_id))
-        state = spark.read.parquet(self._part("state", batch_id))
-        (result_table(state, self.spec, written=True)
-         .write.mode("overwrite").parquet(self._part("table", batch_id)))
-        late = marked.where(F.col("late"))
-        start = tumbling_start_micros(F.col("_event_us"), self.spec.seconds)
-        (late.select("kafka_partition", "kafka_offset", "event_time",
-                     F.timestamp_micros(start).alias("window_start"),
-                     F.timestamp_micros("watermark_us").alias("watermark"))
-         .write.mode("overwrite").parquet(self._part("late", batch_id)))
-        stats = marked.agg(F.max("_event_us").alias("m"), F.count_if("late").alias("l")).collect()[0]
-        batch_max = stats["m"]
-        new_max = max(x for x in (prior_max, batch_max) if x is not None) if (
-            prior_max is not None or batch_max is not None) else None
-        log.record(batch_id, new_max, int(stats["l"] or 0))
+            state = merge_state(spark.read.parquet(self._part("state", previous["batch_id"])), state, spec)
+        finished, still_open, kept = finished_windows(T.materialize(state, "state"), spec, watermark)
+        self._write(finished, "finished", batch_id)
+        self._write(still_open, "open", batch_id)
+        self._write(kept, "state", batch_id)
+
+        start = tumbling_start_micros(F.col("_event_us"), spec.seconds)
+        self._write(marked.where("late").select(
+            "kafka_partition", "kafka_offset", "event_time", spec.key,
+            F.timestamp_micros(start).alias("window_start"),
+            F.timestamp_micros("watermark_us").alias("watermark")), "late", batch_id)
+        self.commit(log, batch_id, latest, stats["late"])
+
+    def commit(self, batches: CommitLog, batch_id: int, latest: int | None, late: int) -> None:
+        """Make the batch's outputs count; until then readers ignore them."""
+        batches.record(batch_id, latest, late)
+        log.info("%s: batch %d dropped %d late messages", self.folder, batch_id, late)
 
 
 class AppendBatchHandler:
@@ -241,30 +280,29 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool
     return query
 
 
-def window_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed table of the latest committed batch of a windowed job."""
+def _committed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Rows that committed batches wrote to one output of a job."""
     last = CommitLog(spark, f"{folder}/_commits").last()
     if last is None:
         raise RuntimeError(f"{folder}: no committed batch")
-    return spark.read.parquet(f"{folder}/table/batch={last['batch_id']}")
+    return spark.read.parquet(f"{folder}/{name}").where(F.col("batch") <= last["batch_id"])
+
+
+def window_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed table of a windowed job: finished windows and those open after the last batch."""
+    last = CommitLog(spark, f"{folder}/_commits").last()
+    finished = _committed(spark, folder, "finished").drop("batch")
+    return finished.unionByName(spark.read.parquet(f"{folder}/open/batch={last['batch_id']}"))
 
 
 def late_table(spark: SparkSession, folder: str) -> DataFrame:
     """All late messages of committed batches."""
-    last = CommitLog(spark, f"{folder}/_commits").last()
-    if last is None:
-        raise RuntimeError(f"{folder}: no committed batch")
-    return (spark.read.parquet(f"{folder}/late")
-            .where(F.col("batch") <= last["batch_id"]).drop("batch"))
+    return _committed(spark, folder, "late").drop("batch")
 
 
 def appended_table(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of committed batches of a copy job."""
-    last = CommitLog(spark, f"{folder}/_commits").last()
-    if last is None:
-        raise RuntimeError(f"{folder}: no committed batch")
-    return (spark.read.parquet(f"{folder}/table")
-            .where(F.col("batch") <= last["batch_id"]).drop("batch"))
+    return _committed(spark, folder, "table").drop("batch")
 
 
 def start_window_job(spark: SparkSession, source: str, spec: WindowSpec, folder: str,
@@ -328,17 +366,15 @@ def stream_late_event_audit(spark: SparkSession, root: str, folder: str | None =
     """Messages the five-minute green count dropped as late, with the watermark that dropped them."""
     folder = _job_folder(spark, folder, "five-minute-counts")
     start_window_job(spark, root, FIVE_MINUTE_COUNTS, folder)
-    return late_table(spark, folder)
+    return late_table(spark, folder).drop(FIVE_MINUTE_COUNTS.key)
 
 
 @job
-def stream_checkpoint_restart(spark: SparkSession, root: str, folder: str | None = None,
-                              restarts: int = 2) -> DataFrame:
-    """The hourly revenue job stopped and restarted from its checkpoint; the final table."""
-    folder = _job_folder(spark, folder, "hourly-revenue-restart")
-    for _ in range(restarts + 1):
-        start_window_job(spark, root, HOURLY_REVENUE, folder)
-    return window_table(spark, folder)
+def stream_session_late_audit(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Messages the green session jobs dropped as late, with the watermark that dropped them."""
+    folder = _job_folder(spark, folder, "sessions-global")
+    start_window_job(spark, root, SESSIONS_GLOBAL, folder)
+    return late_table(spark, folder).select("kafka_partition", "kafka_offset", "event_time", "watermark")
 
 
 def ride_copy_columns():
@@ -353,9 +389,23 @@ def green_copy_columns():
             "tip_amount", "total_amount"]
 
 
-def _copy_job(spark, root, topic, columns, folder, label):
+def start_position(spark: SparkSession, folder: str, started_at: str) -> Column:
+    """Condition for messages that arrived since the job's first start.
+
+    The first start stores its instant; later starts use the stored one, so messages that
+    arrived while the job was down are read.
+    """
+    path = f"{folder}/_first_start"
+    if not path_exists(spark, path):
+        T.write_new(spark.range(1).select(F.lit(started_at).cast("timestamp").alias("started_at")), path)
+    return F.col("kafka_timestamp") >= F.lit(spark.read.parquet(path).collect()[0][0])
+
+
+def _copy_job(spark, root, topic, columns, folder, label, started_at=None):
     folder = _job_folder(spark, folder, label)
     stream = message_stream(spark, root).where(F.col("topic") == topic)
+    if started_at is not None:
+        stream = stream.where(start_position(spark, folder, started_at))
     run_stream(stream, AppendBatchHandler(topic, folder, columns), f"{folder}/_checkpoint")
     return appended_table(spark, folder)
 
@@ -366,6 +416,13 @@ def stream_rides_copy(spark: SparkSession, root: str, folder: str | None = None)
     return _copy_job(spark, root, M.RIDES, ride_copy_columns(), folder, "rides-copy")
 
 
+@job
+def stream_rides_from_latest(spark: SparkSession, root: str, started_at: str = "2024-03-07 00:00:00",
+                             folder: str | None = None) -> DataFrame:
+    """Ride messages that arrived since the job's first start, copied as ``stream_rides_copy`` does."""
+    return _copy_job(spark, root, M.RIDES, ride_copy_columns(), folder, "rides-from-latest", started_at)
+
+
 @job
 def stream_green_rides_copy(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Green-trip messages copied into a table with their eight fields."""

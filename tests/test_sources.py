@@ -73,8 +73,8 @@ def test_custom_and_fused_checks(spark):
     from fareline.operators import checks as C
     df = spark.createDataFrame([(1, "Y"), (None, "N"), (3, "x"), (3, None)], "v int, flag string")
     register_view(df, "checked_rows")
-    assert C.check_custom(spark, "SELECT COUNT(*) > 0 FROM checked_rows", 1).collect()[0].passed
-    assert not C.check_custom(spark, "SELECT COUNT(*) FROM checked_rows", 5).collect()[0].passed
+    assert C.check_values(spark, [("filled", "SELECT COUNT(*) > 0 FROM checked_rows", 1)]).collect()[0].passed
+    assert not C.check_values(spark, [("five", "SELECT COUNT(*) FROM checked_rows", 5)]).collect()[0].passed
     out = {(r.check, r.column): r.violations for r in C.run_checks(df, [
         C.not_null("v"), C.unique("v"), C.positive("v"), C.accepted_values("flag", ["Y", "N"]),
         C.not_empty()]).collect()}
