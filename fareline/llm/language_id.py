@@ -5,6 +5,9 @@ declares a language in its markup, where its address ends in a country's suffix,
 what else its host publishes are further, independent evidence. All of it is multiplied
 by Bayes' rule. Host priors are smoothed in steps: a host with few texts leans on its
 parent domain, a small domain on the whole corpus.
+
+"None of these" competes as a language of its own. Its likelihood follows from how held-out
+texts of a language, and texts of the others, score under that language's statistics.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ SUFFIX_ODDS = 5.0
 TRIPLE_WEIGHT = 0.3
 # Texts of its own that outweigh what a host or domain inherits from the level above.
 PRIOR_STRENGTH = 5.0
+# An unknown language scores, per triple, this far from a language's own texts towards those of
+# the other languages, and at least so much below its own: close relatives may both be labelled.
+UNKNOWN_SHARE = 0.5
+LEAST_GAP = 1.0
 # Texts less certain than this are rejected.
 LEAST_CONFIDENCE = 0.5
 
@@ -45,6 +52,7 @@ _SLOTS = 1 << 16
 class LetterModel:
     languages: list[str]
     log_likelihood: np.ndarray  # languages x triple slots
+    unknown: np.ndarray  # log-likelihood per triple of "none of these" where a language fits best
 
 
 def _triples(block) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +71,28 @@ def _triples(block) -> tuple[np.ndarray, np.ndarray]:
     return slots.astype(np.int64), good
 
 
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + 0.5
+    return np.log(smoothed / smoothed.sum(1, keepdims=True)).astype(np.float32)
+
+
+def _unknown_scores(halves: np.ndarray) -> np.ndarray:
+    """Score per triple below which a text is in none of the languages, for each best language.
+
+    ``halves`` holds the triple counts of two halves of the labelled texts. One half is scored by
+    the statistics of the other, so no text is measured by itself.
+    """
+    fitted, held_out = _log_shares(halves[0]).astype(np.float64), halves[1]
+    lowest = fitted.min(1)
+    scores = held_out @ fitted.T / np.maximum(held_out.sum(1, keepdims=True), 1)
+    out = lowest.copy()
+    for k in np.flatnonzero((halves.sum(2) > 0).all(0)):
+        others = np.delete(scores[:, k], k)[np.delete(held_out.sum(1), k) > 0]
+        gap = scores[k, k] - (np.median(others) if len(others) else lowest[k])
+        out[k] = scores[k, k] - max(LEAST_GAP, UNKNOWN_SHARE * gap)
+    return out
+
+
 def fit_letters(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LetterModel:
     """Fit letter statistics on ``text`` and ``language`` rows.
 
@@ -73,32 +103,38 @@ def fit_letters(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     languages = [r[0] for r in rows.groupBy("language").count().orderBy(F.desc("count"), "language")
                  .limit(200).select("language").collect()]
     parts = [rows.where(F.col("language") == name).orderBy(F.xxhash64("text")).limit(per_language)
-             for name in languages]
+             .select("language", "text", F.xxhash64("text").bitwiseAND(1).alias("half")) for name in languages]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = np.array(batch.column("language").to_pylist(), object)
+            names = np.empty(batch.num_rows, object)
+            names[:] = list(zip(batch.column("language").to_pylist(), batch.column("half").to_pylist()))
             for block in text_blocks(batch.column("text")):
                 slots, good = _triples(block)
                 owner = np.repeat(np.arange(len(block)), np.diff(block.offsets))[:len(slots)]
-                for name in set(names[block.first:block.first + len(block)]):
-                    own = names[block.first:block.first + len(block)] == name
+                here = names[block.first:block.first + len(block)]
+                for name in set(here):
+                    own = np.array([other == name for other in here])
                     sums = np.bincount(slots[good & own[owner]], minlength=_SLOTS)
                     kept = np.flatnonzero(sums)
-                    yield pa.RecordBatch.from_pydict({"language": [name] * len(kept), "slot": kept, "n": sums[kept]})
+                    yield pa.RecordBatch.from_pydict({"language": [name[0]] * len(kept), "half": [name[1]] * len(kept),
+                                                      "slot": kept, "n": sums[kept]})
 
-    model = LetterModel(sorted(languages), np.full((len(languages), _SLOTS), 0.5))
+    languages = sorted(languages)
+    halves = np.zeros((2, len(languages), _SLOTS))
     for part in parts:
-        sums = (part.select("language", "text").mapInArrow(count, "language string, slot long, n long")
-                .groupBy("language", "slot").agg(F.sum("n").alias("n"))).toPandas()
+        sums = (part.mapInArrow(count, "language string, half long, slot long, n long")
+                .groupBy("language", "half", "slot").agg(F.sum("n").alias("n"))).toPandas()
         if len(sums):
-            model.log_likelihood[model.languages.index(sums["language"][0]), sums["slot"].to_numpy()] += sums["n"]
-    model.log_likelihood = np.log(model.log_likelihood / model.log_likelihood.sum(1, keepdims=True)).astype(np.float32)
-    return model
+            halves[sums["half"].to_numpy(), languages.index(sums["language"][0]), sums["slot"].to_numpy()] = sums["n"]
+    return LetterModel(languages, _log_shares(halves.sum(0)), _unknown_scores(halves))
 
 
 def text_evidence(rows: DataFrame, model: LetterModel) -> DataFrame:
-    """Replace ``text`` by ``letters`` (triples read) and ``evidence`` (log-likelihood per language)."""
+    """Replace ``text`` by ``letters`` (triples read) and ``evidence``.
+
+    The evidence is the log-likelihood of each language and, last, of none of them.
+    """
     columns = [c for c in rows.columns if c != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,9 +150,11 @@ def text_evidence(rows: DataFrame, model: LetterModel) -> DataFrame:
                 for k in range(len(model.languages)):
                     total = np.concatenate([[0.0], np.cumsum(model.log_likelihood[k][slots] * good, dtype=np.float64)])
                     sums[here, k] = total[ends] - total[starts]
-            sums = (sums - sums.max(1, keepdims=True)) * TRIPLE_WEIGHT if len(model.languages) else sums
+            if len(model.languages):
+                sums = np.column_stack([sums, read * model.unknown[sums.argmax(1)]])
+                sums = (sums - sums.max(1, keepdims=True)) * TRIPLE_WEIGHT
             evidence = pa.ListArray.from_arrays(
-                pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(model.languages)), pa.array(sums.ravel()))
+                pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * sums.shape[1]), pa.array(sums.ravel()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(read), evidence],
                                              names=[*columns, "letters", "evidence"])
 
@@ -146,11 +184,12 @@ def identify_languages(texts: DataFrame, model: LetterModel, id_col: str = "doc_
     ``declared`` is a language code from markup, ``suffix`` the end of the address; null or
     unknown values carry no evidence. Returns ``id_col``, ``language``, ``confidence`` (its
     posterior probability), ``text_language`` (by the text alone), ``letters`` and
-    ``accepted``. A text without letters, null ones included, has no language and is rejected;
-    so is one below the least confidence. Repeated rows repeat their result.
+    ``accepted``. A text without letters, null ones included, has no language and confidence 0
+    and is rejected; so is one that fits none of the model's languages. A text below the least
+    confidence is rejected too. Repeated rows repeat their result.
     """
-    n = len(model.languages)
-    if n == 0:
+    n = len(model.languages) + 1  # the last is "none of these"
+    if not model.languages:
         return texts.select(id_col, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
                             F.lit(None).cast("string").alias("text_language"), F.lit(0).cast("long").alias("letters"),
                             F.lit(False).alias("accepted"))
@@ -169,7 +208,7 @@ def identify_languages(texts: DataFrame, model: LetterModel, id_col: str = "doc_
                .select("domain", _smoothed(columns, F.col("size"), corpus).alias("above")))
     priors = (hosts.join(domains, "domain")
               .select("host", _smoothed(columns, F.col("size"), F.col("above")).alias("prior")))
-    names = F.array(*map(F.lit, model.languages))
+    names = F.array(*map(F.lit, model.languages), F.lit(None).cast("string"))
     suffixes = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])
 
     def evidence(value: Column, odds: float) -> Column:
@@ -182,11 +221,10 @@ def identify_languages(texts: DataFrame, model: LetterModel, id_col: str = "doc_
     return (scored.join(priors, "host", "left")
             .withColumn("posterior", _posterior(F.transform(
                 parts, lambda p: p["a"] + p["b"] + p["c"] + F.log(p["d"]))))
-            .withColumn("confidence", F.when(F.col("letters") > 0, F.array_max("posterior")).otherwise(0.0))
-            .select(id_col,
-                    F.when(F.col("letters") > 0, F.get(names, F.expr(
-                        "array_position(posterior, array_max(posterior)) - 1").cast("int"))).alias("language"),
-                    "confidence",
+            .withColumn("language", F.when(F.col("letters") > 0, F.get(names, F.expr(
+                "array_position(posterior, array_max(posterior)) - 1").cast("int"))))
+            .withColumn("confidence", F.when(F.col("language").isNotNull(), F.array_max("posterior")).otherwise(0.0))
+            .select(id_col, "language", "confidence",
                     F.when(F.col("letters") > 0, F.get(names, F.expr(
                         "array_position(alone, array_max(alone)) - 1").cast("int"))).alias("text_language"),
                     "letters", (F.col("confidence") >= LEAST_CONFIDENCE).alias("accepted")))
