@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.corpus import read_corpus
@@ -29,7 +29,7 @@ from fareline.sinks.tables import materialize
 SUFFIX_LANGUAGES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "ar": "es",
                     "uk": "en", "us": "en", "ie": "en", "au": "en"}
 
-# Labelled texts per language that the letter statistics are fitted on, at most.
+# Distinct labelled texts per language that the letter statistics are fitted on, at most.
 SAMPLE_PER_LANGUAGE = 500
 # Likelihood ratio of a declared language, and of an address suffix, against each other language.
 DECLARED_ODDS = 20.0
@@ -96,14 +96,17 @@ def _unknown_scores(halves: np.ndarray) -> np.ndarray:
 def fit_letters(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LetterModel:
     """Fit letter statistics on ``text`` and ``language`` rows.
 
-    At most ``per_language`` texts of each language are used, chosen by a hash of the text.
-    Executors count; the driver receives the counts, which no corpus can make larger.
+    At most ``per_language`` distinct texts of each language are used, chosen by a hash of the
+    text. Every label is learned; each takes 256 KB of the model. Executors count; the driver
+    receives the counts, which only more languages can make larger.
     """
-    rows = labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull())
-    languages = [r[0] for r in rows.groupBy("language").count().orderBy(F.desc("count"), "language")
-                 .limit(200).select("language").collect()]
-    parts = [rows.where(F.col("language") == name).orderBy(F.xxhash64("text")).limit(per_language)
-             .select("language", "text", F.xxhash64("text").bitwiseAND(1).alias("half")) for name in languages]
+    rows = (labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull())
+            .select("language", "text", F.xxhash64("text").alias("name")))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("name"))
+    chosen = materialize(rows.select("language", "name").distinct().withColumn("place", place)
+                         .where(F.col("place") <= per_language), "language-sample")
+    sample = (rows.join(F.broadcast(chosen), ["language", "name"]).dropDuplicates(["language", "name"])
+              .select("language", "text", (F.col("place") % 2).alias("half")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,13 +123,13 @@ def fit_letters(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
                     yield pa.RecordBatch.from_pydict({"language": [name[0]] * len(kept), "half": [name[1]] * len(kept),
                                                       "slot": kept, "n": sums[kept]})
 
-    languages = sorted(languages)
+    sums = (sample.mapInArrow(count, "language string, half long, slot long, n long")
+            .groupBy("language", "half", "slot").agg(F.sum("n").alias("n"))).toPandas()
+    languages = sorted(r[0] for r in chosen.select("language").distinct().collect())
     halves = np.zeros((2, len(languages), _SLOTS))
-    for part in parts:
-        sums = (part.mapInArrow(count, "language string, half long, slot long, n long")
-                .groupBy("language", "half", "slot").agg(F.sum("n").alias("n"))).toPandas()
-        if len(sums):
-            halves[sums["half"].to_numpy(), languages.index(sums["language"][0]), sums["slot"].to_numpy()] = sums["n"]
+    if len(sums):
+        rank = sums["language"].map({name: i for i, name in enumerate(languages)})
+        halves[sums["half"].to_numpy(), rank.to_numpy(), sums["slot"].to_numpy()] = sums["n"]
     return LetterModel(languages, _log_shares(halves.sum(0)), _unknown_scores(halves))
 
 
