@@ -70,8 +70,18 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 @job
 def keep_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target shares."""
-    return _without(docs, mix_documents(_named(docs, "source", "lang")).where(~F.col("sampled")).select("doc_id"))
+    """Sample documents so that sources, languages and topics meet their target shares.
+
+    Documents of groups that are to hold more than they have come more than once.
+    """
+    name = F.xxhash64("doc_id", *[F.coalesce(c, F.lit("")) for c in ("text", "source", "lang")])
+    mixed = mix_documents(docs.select(name.alias("doc_id"), "text", "source", "lang"))
+    drawn = materialize(mixed.where("sampled").select(F.col("doc_id").alias("_drawn"), F.col("copies").alias("_copies"))
+                        .distinct(), "drawn-documents")
+    drawn = F.broadcast(drawn) if drawn.count() <= BROADCAST_ROWS else drawn
+    return (docs.join(drawn, name == F.col("_drawn"))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int"))))
+            .select(*docs.columns))
 
 
 @job
