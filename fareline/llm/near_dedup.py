@@ -95,10 +95,10 @@ def _sketches(rows: DataFrame, size: int) -> DataFrame:
         node, sizes, *sides = (np.concatenate(p) for p in zip(*parts))
         offsets = np.arange(len(node) + 1, dtype=np.int32) * GROUPS
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(node), pa.array(sizes),
+            [batch.column("doc_id"), batch.column("row"), pa.array(node), pa.array(sizes),
              *(pa.ListArray.from_arrays(pa.array(offsets), pa.array(s.ravel())) for s in sides)],
-            names=["doc_id", "node", "n_shingles", "left", "right"])
-    return map_batches(rows, sketch, "doc_id long, node long, n_shingles long, left array<long>, right array<long>")
+            names=["doc_id", "row", "node", "n_shingles", "left", "right"])
+    return map_batches(rows, sketch, "doc_id long, row long, node long, n_shingles long, left array<long>, right array<long>")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +184,9 @@ def _compare(percent: int):
 
 def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between the sets of each cluster, reduced to spanning forests."""
-    members = materialize(clusters.join(sets.select("node", "first_id", "n_shingles"), "node"), "near-members")
-    ids = members.select(F.col("first_id").alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if members.count() <= BROADCAST_ROWS else ids
+    members = materialize(clusters.join(sets.select("node", "row", "n_shingles"), "node"), "near-members")
+    chosen = members.select("row").distinct()
+    chosen = F.broadcast(chosen) if members.count() <= BROADCAST_ROWS else chosen
 
     def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
         nodes, bodies = [], []
@@ -197,7 +197,7 @@ def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, size: int, per
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(bodies, pa.binary())],
                                           names=["node", "hashes"])
 
-    full = map_batches(docs.join(ids, "doc_id", "left_semi"), hashes, "node long, hashes binary")
+    full = map_batches(docs.join(chosen, "row", "left_semi"), hashes, "node long, hashes binary")
     blocks = (members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
               .select("component", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
@@ -219,10 +219,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     is reported with its component, and null if that has no other. Rows with equal sets are
     linked, repeated rows included.
     """
-    rows = text_rows(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+    # Rows without an identifier are found again by their text.
+    rows = (text_rows(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+            .withColumn("row", F.coalesce("doc_id", F.xxhash64("text"))))
     sketches = materialize(_sketches(rows, words), "near-sketches")
     sets = materialize(sketches.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+        F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"),
         F.first("left").alias("left"), F.first("right").alias("right")), "near-sets")
     clusters = connected_components(_candidate_edges(sets))
     joined = connected_components(_links(rows, sets, clusters, words, percent))

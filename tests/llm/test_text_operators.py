@@ -88,6 +88,13 @@ def test_near_duplicates_equal_pairwise_comparison(spark, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_link_through_texts_without_identifier(spark):
+    words = [f"w{i}" for i in range(110)]
+    chain = [(i, " ".join(words[start:start + 100]), "h") for i, start in ((1, 0), (None, 5), (2, 10))]
+    got = near_duplicates(spark.createDataFrame(chain, SCHEMA), words=3, percent=85)
+    assert {r["component_id"] for r in got.collect()} == {1}
+
+
 def test_repeated_passages_equal_a_search_of_all_strings(spark, empty):
     rows, length = _rows(4, ["ab", "ba" * 6, "é", "x" * 30, "aab"], longest=9), 20
     bodies = [(doc_id, (text or "").encode()) for doc_id, text, _ in rows]
