@@ -48,19 +48,30 @@ class WordEncoder:
     """A byte-level tokenizer that encodes each distinct word, or part of a word, once.
 
     Its merges never cross the start of a word (a blank after a non-blank character), so the
-    ids of a text are those of its words in order.
+    ids of a text are those of its words in order. Strings with an id of their own, such as an
+    end mark, may hold or cross such places, so texts with one of them are encoded whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added))) if added else None
         self.words: dict[str, bytes] = {}  # each without the blank before it
         self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 16-bit ids of each text."""
+        marked = [bool(self.added and self.added.search(text)) for text in texts]
+        others = iter(self._by_words([text for text, mark in zip(texts, marked) if not mark]))
+        return [self._whole(text) if mark else next(others) for text, mark in zip(texts, marked)]
+
+    def _whole(self, text: str) -> bytes:
+        encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u2").tobytes()
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         out = [b""] * len(texts)
         cut = [None if _BLANK_RUN.search(text) else text.split(" ") for text in texts]
         # The first word has no blank before it.

@@ -67,6 +67,7 @@ def test_token_files_hold_the_tokenizer_s_ids(spark):
     rng = random.Random(3)
     parts = ["a", "é", " ", "  ", "\n", "'s", "1", ".", " ", "漢", "Word", "%%"]
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 30)))) for i in range(300)] + [(300, None)]
+    rows += [(301, "a <|endoftext|> b"), (302, "x<|endoftext|><|endoftext|>\n y"), (303, "<|endoftext|")]
     want, start = [], 0
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
