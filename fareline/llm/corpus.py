@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.session import scratch_path
+from fareline.sinks.tables import materialize
 from fareline.sources.tables import table_path
 
 
@@ -33,6 +34,24 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     return df.mapInArrow(run, schema)
 
 
+# A key is frequent if more than this share of the rows has it, so there are at most 1,000 such keys.
+FREQUENT_SHARE = 0.001
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Join ``rows`` with a table that has one row per ``key`` and says in ``count`` how many rows have it.
+
+    The entries of frequent keys go to every task, so their rows need not meet in one; all
+    others are shuffled. ``count`` is dropped.
+    """
+    table = materialize(table, "counted-keys")
+    total = table.agg(F.sum(count)).first()[0] or 0
+    frequent = F.col(count) > F.lit(total * FREQUENT_SHARE)
+    hot, rest = table.where(frequent).drop(count), table.where(~frequent).drop(count)
+    return (rows.join(F.broadcast(hot), key)
+            .unionByName(rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rest, key)))
+
+
 class Scratch:
     """Tables that a job writes in the shared folder and removes once nothing reads them any more."""
 
