@@ -13,7 +13,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +30,26 @@ SEQUENCE_LENGTH = 2048
 END_ID = 2
 # Sequences written as one Arrow batch.
 BATCH_ROWS = 256
-# Distinct words, and distinct parts of words, whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 700_000
+# Memory for words whose ids a Python worker remembers, and what a word takes besides its letters.
+REMEMBERED_BYTES, WORD_BYTES = 64 << 20, 150
+# Words encoded as one text.
+WORDS_AT_ONCE = 20_000
 
 _INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 # White space before a blank may join it in one token, so such texts are cut only at other blanks.
 _BLANK_RUN = re.compile(r"\s ")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
-# Words of these characters fall apart where letters begin or end, as tokens never cross that place.
-_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
-_PLAIN = re.compile(rf"(?!.*\s\s)[{_LETTERS}!-&(-@\[-`{{-~\n]+", re.DOTALL)
-_PARTS = re.compile(rf"[{_LETTERS}]+|[^{_LETTERS}]+")
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _memory(words: Collection[str]) -> int:
+    return sum(map(len, words)) + WORD_BYTES * len(words)
+
+
 class WordEncoder:
-    """A byte-level tokenizer that encodes each distinct word, or part of a word, once.
+    """A byte-level tokenizer that encodes each distinct word once.
 
     Its merges never cross the start of a word (a blank after a non-blank character), so the
     ids of a text are those of its words in order. Strings with an id of their own, such as an
@@ -58,63 +62,60 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
+        vocabulary = self.tokenizer.get_vocab()
+        blank, = {self.tokenizer.id_to_token(i)[0] for i in self.tokenizer.encode(" ").ids}
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that begin with a blank
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(blank)]] = True
         self.words: dict[str, bytes] = {}  # each without the blank before it
-        self.parts: dict[str, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 16-bit ids of each text."""
-        marked = [bool(self.added and self.added.search(text)) for text in texts]
-        others = iter(self._by_words([text for text, mark in zip(texts, marked) if not mark]))
-        return [self._whole(text) if mark else next(others) for text, mark in zip(texts, marked)]
-
-    def _whole(self, text: str) -> bytes:
-        encoded, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, "<u2").tobytes()
-
-    def _by_words(self, texts: list[str]) -> list[bytes]:
-        out = [b""] * len(texts)
-        cut = [None if _BLANK_RUN.search(text) else text.split(" ") for text in texts]
-        # The first word has no blank before it.
-        heads = [_WORD_START.split(text) if words is None else words[:1] for text, words in zip(texts, cut)]
-        self._learn_parts({part for parts in heads for part in parts})
-        for i, parts in enumerate(heads):
-            out[i] = b"".join([self.parts[part] for part in parts])
-        words = self.words
-        missing = {word for known in cut if known for word in known[1:] if word not in words}
-        if len(words) + len(missing) > REMEMBERED_WORDS:
-            words.clear()
-            missing = {word for known in cut if known for word in known[1:]}
-        self._learn_words(missing)
-        for i, known in enumerate(cut):
-            if known and len(known) > 1:
-                out[i] += b"".join(map(words.__getitem__, known[1:]))
-        return out
-
-    def _learn_words(self, missing: set[str]) -> None:
-        pieces = {}
-        for word in missing:
-            first, *rest = _PARTS.findall(word) if _PLAIN.fullmatch(word) else [word]
-            pieces[word] = [" " + first, *rest]
-        self._learn_parts({piece for parts in pieces.values() for piece in parts})
-        for word, parts in pieces.items():
-            self.words[word] = b"".join([self.parts[part] for part in parts])
-
-    def _learn_parts(self, wanted: set[str]) -> None:
-        new = [part for part in wanted if part not in self.parts]
-        if len(self.parts) + len(new) > REMEMBERED_WORDS:
-            self.parts.clear()
-            new = list(wanted)
-        # A blank and letters are one token group each, so many are encoded as one text.
-        runs = [part for part in new if part[:1] == " " and part[1:].isalpha() and _PLAIN.fullmatch(part[1:])]
-        for first in range(0, len(runs), 5000):
-            group = runs[first:first + 5000]
-            encoded = self.tokenizer.encode("".join(group), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u2").tobytes()
-            ends = [*(2 * (np.flatnonzero(np.diff(encoded.word_ids)) + 1)).tolist(), len(ids)]
-            self.parts.update(zip(group, (ids[a:b] for a, b in zip([0, *ends], ends))))
-        others = [part for part in new if part not in self.parts]
-        for part, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.parts[part] = np.array(encoded.ids, "<u2").tobytes()
+        heads, tails = [], []
+        for text in texts:
+            if self.added and self.added.search(text):
+                head, *tail = [text]
+            elif _BLANK_RUN.search(text):
+                head, *tail = _WORD_START.split(text)
+                tail = [part[1:] for part in tail]
+            else:
+                head, *tail = text.split(" ")
+            heads.append(head)
+            tails.append(tail)
+        present = set().union(*tails)
+        if self.size > REMEMBERED_BYTES:
+            # Words that are met now are likely to come again.
+            self.words = {word: self.words[word] for word in present & self.words.keys()}
+            self.size = _memory(self.words)
+        self._learn(present.difference(self.words))
+        find = self.words.__getitem__
+        return [head + b"".join(map(find, tail)) for head, tail in zip(self._encode_each(heads), tails)]
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(encoded.ids, "<u2").tobytes()
+                for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, missing: set[str]) -> None:
+        """Encode words, many as one text: each begins where a token begins with a blank.
+
+        Marks after letters are tokens of their own, so such words are put together from both.
+        """
+        runs = [word for word in missing if " " in word]
+        self.words.update(zip(runs, self._encode_each([" " + word for word in runs])))
+        stems = {word: stem for word in missing.difference(runs)
+                 if (stem := word.rstrip(_MARKS)) != word and _LETTERS.fullmatch(stem)}
+        words = list(missing.difference(runs, stems).union(stems.values()).difference(self.words))
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            group = words[first:first + WORDS_AT_ONCE]
+            encoded, = self.tokenizer.encode_batch_fast([" " + " ".join(group)], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u2")
+            bounds = [*(2 * np.flatnonzero(self.opens[ids])).tolist(), 2 * len(ids)]
+            body = ids.tobytes()
+            self.words.update(zip(group, [body[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
+        marks = list({word[len(stem):] for word, stem in stems.items()})
+        marks = dict(zip(marks, self._encode_each(marks)))
+        self.words.update({word: self.words[stem] + marks[word[len(stem):]] for word, stem in stems.items()})
+        self.size += _memory(runs) + _memory(words) + _memory(stems)
 
 
 def encoder(path: str) -> WordEncoder:
