@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Rows go to Python in batches of this size, so that a worker's memory does not depend on long rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # A JSON object that repeats a key keeps its last value instead of failing the job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
