@@ -31,6 +31,12 @@ LABELLED_LINES = [
     "contact [email: max.m (at) example.net] oder anrufen",
     "escriba a [email: ana [at] example [dot] com] hoy",
     "her address is [email: k.lee@example] as far as i know",
+    "write to [email: JOHN DOT MILLER AT EXAMPLE DOT COM] today",
+    "MAIL [email: SALES AT EXAMPLE DOT ORG] NOW",
+    "LOOK AT A DOT ON THE MAP AND WAIT",
+    "we looked at the dot in the sky all night",
+    "ask [email: tom(dot)baker at example(dot)net] for it",
+    "or [email: eva(dot)klein(at)example(dot)com] instead",
     "reach us under [email: info @ example.org] any time",
     "we met at noon and at 5 we left",
     "he was born in 1984 and moved in 2001 with 3 friends",
@@ -64,7 +70,7 @@ LABELLED_LINES = [
 
 _TOKEN = re.compile(r"[0-9a-fA-F]{16,}|[^\W\d_]+|\d+|[^\w\s]|_")
 _TRIGGER = re.compile(r"[0-9@]")
-_SPELLED = (" dot ", "(at)", "[at]", "[dot]")
+_SPELLED = re.compile(r" dot |[(\[](?:at|dot)[)\]]", re.IGNORECASE)
 _AROUND = 40
 _MARK = re.compile(r"\[(%s): (.*?)\](?=[\s\"]|$)" % "|".join(KINDS))
 
@@ -150,10 +156,7 @@ class PiiTagger:
 
 def _passages(text: str) -> list[tuple[int, int]]:
     """Stretches around digits and at-signs, widened to whole words and merged where they meet."""
-    triggers = [match.start() for match in _TRIGGER.finditer(text)]
-    for words in _SPELLED:
-        if words in text:
-            triggers = sorted(triggers + [m.start() for m in re.finditer(re.escape(words), text)])
+    triggers = sorted(match.start() for pattern in (_TRIGGER, _SPELLED) for match in pattern.finditer(text))
     out: list[list[int]] = []
     for at in triggers:
         if out and at <= out[-1][1]:
@@ -189,7 +192,7 @@ def _spans(tags: np.ndarray, tokens: list[tuple[int, int]]) -> list[tuple[str, i
 
 # What a tagged span of each kind must look like as a whole, and how many digits it may hold.
 _FORMS = {
-    "email": (re.compile(r".*(?:@|\(at\)|\[at\]).*|.+ at .+ dot .+"), 0, 99),
+    "email": (re.compile(r"(?i).*(?:@|\(at\)|\[at\]).*|.+ at .+(?: dot |\(dot\)|\[dot\]).+"), 0, 99),
     "ip": (re.compile(r"\d+(?:\s?\.\s?\d+){3}"), 4, 12),
     "card": (re.compile(r"[\d -]+"), 12, 19),
     "phone": (re.compile(r"[+(\d][\d ()./-]+"), 7, 15),
