@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import read_corpus
+from fareline.llm.corpus import join_counted, read_corpus
 from fareline.session import job
 
 RULES_SCHEMA = "verdict string, host string, path string"
@@ -91,13 +91,13 @@ def apply_url_rules(pages: DataFrame, rules: DataFrame, default: str = "allow",
     # A domain that holds many addresses is swept in slices; its rules join every slice.
     slices = (addresses.groupBy("key").count()
               .join(events.select("key").distinct(), "key")
-              .select("key", F.ceil(F.col("count") / SWEEP_ROWS).cast("int").alias("slices")))
-    probes = (addresses.join(slices, "key")
+              .select("key", "count", F.ceil(F.col("count") / SWEEP_ROWS).cast("int").alias("slices")))
+    probes = (join_counted(addresses, slices, "key", "count")
               .select("key", F.pmod(F.xxhash64("host", "path"), "slices").cast("int").alias("slice"),
                       F.encode("path", "UTF-8").alias("at"), F.lit(2).alias("kind"),
                       F.lit(None).cast(events.schema["state"].dataType).alias("state"),
                       "host", "path"))
-    rule_rows = (events.join(slices, "key")
+    rule_rows = (events.join(slices.drop("count"), "key")
                  .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
                  .drop("slices"))
     sweep = Window.partitionBy("key", "slice").orderBy("at", "kind")
