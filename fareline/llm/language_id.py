@@ -31,6 +31,7 @@ SUFFIX_LANGUAGES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es",
 
 # Distinct labelled texts per language that the letter statistics are fitted on, at most.
 SAMPLE_PER_LANGUAGE = 500
+SAMPLE_GROUPS = 16
 # Likelihood ratio of a declared language, and of an address suffix, against each other language.
 DECLARED_ODDS = 20.0
 SUFFIX_ODDS = 5.0
@@ -102,9 +103,12 @@ def fit_letters(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     """
     rows = (labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull())
             .select("language", "text", F.xxhash64("text").alias("name")))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("name"))
-    chosen = materialize(rows.select("language", "name").distinct().withColumn("place", place)
-                         .where(F.col("place") <= per_language), "language-sample")
+    # Chosen within groups first, so that one task per language sees a fixed number of texts.
+    names = rows.select("language", "name", F.pmod("name", F.lit(SAMPLE_GROUPS)).alias("group")).distinct()
+    for keys in (["language", "group"], ["language"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("name"))
+        names = names.withColumn("place", place).where(F.col("place") <= per_language)
+    chosen = materialize(names.drop("group"), "language-sample")
     sample = (rows.join(F.broadcast(chosen), ["language", "name"]).dropDuplicates(["language", "name"])
               .select("language", "text", (F.col("place") % 2).alias("half")))
 
