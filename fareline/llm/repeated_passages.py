@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.corpus import Scratch, map_batches, read_corpus, text_rows
+from fareline.llm.corpus import FREQUENT_SHARE, Scratch, map_batches, read_corpus, text_rows
 from fareline.llm.textbytes import TextBlock, text_blocks
 from fareline.session import job
 from fareline.sinks.tables import materialize
@@ -36,7 +36,7 @@ CELLS = 16    # a string's length is so many times the number of neighbours rule
 # Lists of names up to these lengths are sent to every task; beyond them both sides are shuffled.
 BROADCAST_NAMES = 2_000_000
 BROADCAST_TEXTS = 200_000
-_PLACE_BITS = np.uint64(28)
+_PLACE_BITS = np.uint64(31)
 _BLOCK = 1 << 17
 
 
@@ -160,16 +160,18 @@ def _open_ends(texts: DataFrame, runs: DataFrame, length: int, scratch: Scratch)
         F.collect_list(F.struct("start", "size", "place", "head", "run")).alias("runs")), "suffix-open")
     cells = scratch.write(_string_hashes(texts.join(_sized(listed, BROADCAST_TEXTS), "text_key").select("text", "runs"),
                                          length), "suffix-strings")
-    cores = materialize(cells.groupBy("core").agg(F.min("run").alias("a"), F.max("run").alias("b"))
-                        .where("a != b").select("core"), "suffix-cores")
-    likely = materialize(cells.join(_sized(cores, BROADCAST_NAMES), "core", "left_semi")
+    # Equal strings have equal heads, so two hashes decide.
+    cores = materialize(cells.groupBy("head", "core").agg(F.min("run").alias("a"), F.max("run").alias("b"))
+                        .where("a != b").select("head", "core"), "suffix-cores")
+    likely = materialize(cells.join(_sized(cores, BROADCAST_NAMES), ["head", "core"], "left_semi")
                          .select("head", "run", F.posexplode("strings").alias("at", "string"), "first")
                          .select("head", "run", (F.col("at") + F.col("first")).alias("at"), "string"), "suffix-likely")
     scratch.remove("suffix-strings")
-    twice = (likely.groupBy("string").agg(F.min("run").alias("a"), F.max("run").alias("b"))
-             .where("a != b").select("string"))
+    twice = (likely.groupBy("head", "string").agg(F.min("run").alias("a"), F.max("run").alias("b"))
+             .where("a != b").select("head", "string"))
     alone = runs.where("places = 1").select("head", "run")
-    return likely.join(twice, "string", "left_semi").join(alone, ["head", "run"], "left_semi").select("head", "run", "at").distinct()
+    return (likely.join(twice, ["head", "string"], "left_semi").join(alone, ["head", "run"], "left_semi")
+            .select("head", "run", "at").distinct())
 
 
 def _cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -217,11 +219,17 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, head: int = HEAD, ba
     runs = materialize(shared.groupBy("head", "run").agg(
         F.count(F.lit(1)).alias("places"),
         *[F.first(c).alias(c) for c in ("text_key", "start", "size", "place")]), "suffix-runs")
-    settled = (runs.where("places > 1").select("head", "run", F.lit(None).cast("long").alias("at"))
-               .union(_open_ends(texts, runs, length, scratch)))
+    # Runs that hold a noticeable share of all places are few; every task gets them, so their places need not meet.
+    many = F.col("places") > F.lit(FREQUENT_SHARE * (runs.agg(F.sum("places")).first()[0] or 0))
+    settled = runs.where("places > 1").select("head", "run", F.lit(None).cast("long").alias("at"), many.alias("many"))
+    frequent = settled.where("many").drop("many")
+    others = settled.where("NOT many").drop("many").union(_open_ends(texts, runs, length, scratch))
+    rows, name = shared.select("head", "run", "text_key", "start", "size"), ["head", "run"]
+    found = (rows.join(F.broadcast(frequent), name)
+             .unionByName(rows.join(F.broadcast(frequent.select(*name)), name, "left_anti").join(others, name)))
     first = F.col("start") + F.coalesce("at", F.lit(0))
     last = F.when(F.col("at").isNull(), F.col("start") + F.col("size") - 1).otherwise(first)
-    return (shared.select("head", "run", "text_key", "start", "size").join(settled, ["head", "run"]).groupBy("text_key")
+    return (found.groupBy("text_key")
             .agg(F.collect_set(F.struct(first.alias("first"), last.alias("last"))).alias("ranges")))
 
 
