@@ -1,7 +1,7 @@
 """Structured Streaming jobs over broker messages, and their batch equivalents.
 
-Every job reads a message source with ``readStream`` and processes each
-micro-batch in ``foreachBatch``:
+Every job reads a message source with ``readStream``. Copy jobs append to Spark's file sink.
+Windowed jobs process each micro-batch in ``foreachBatch``:
 
 * the lateness rule is applied per message in arrival order, starting from
   the largest event time of earlier batches (kept in the job's state), so the
@@ -256,18 +256,6 @@ class WindowBatchHandler:
         log.info("%s: batch %d dropped %d late messages", self.folder, batch_id, late)
 
 
-class AppendBatchHandler:
-    """``foreachBatch`` body of a copy job: the batch's decoded rows under ``batch=k``."""
-
-    def __init__(self, topic: str, folder: str, columns):
-        self.topic, self.folder, self.columns = topic, folder.rstrip("/"), columns
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = M.decode(batch, self.topic).select(*self.columns)
-        rows.write.mode("overwrite").parquet(f"{self.folder}/table/batch={batch_id}")
-        CommitLog(batch.sparkSession, f"{self.folder}/_commits").record(batch_id, None, 0)
-
-
 def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
                interval: str = "10 seconds"):
     """Run ``handler`` for each micro-batch; ``available_now`` drains the input and stops."""
@@ -300,11 +288,6 @@ def late_table(spark: SparkSession, folder: str) -> DataFrame:
     return _committed(spark, folder, "late").drop("batch")
 
 
-def appended_table(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of committed batches of a copy job."""
-    return _committed(spark, folder, "table").drop("batch")
-
-
 def start_window_job(spark: SparkSession, source: str, spec: WindowSpec, folder: str,
                      available_now: bool = True, file_glob: str | None = "ride_messages.parquet"):
     stream = message_stream(spark, source, file_glob).where(F.col("topic") == spec.topic)
@@ -369,6 +352,14 @@ def stream_late_event_audit(spark: SparkSession, root: str, folder: str | None =
     return late_table(spark, folder).drop(FIVE_MINUTE_COUNTS.key)
 
 
+@job
+def stream_tips_late_audit(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Messages the hourly tips job dropped as late, with the watermark that dropped them."""
+    folder = _job_folder(spark, folder, "hourly-tips")
+    start_window_job(spark, root, HOURLY_TIPS, folder)
+    return late_table(spark, folder).drop(HOURLY_TIPS.key)
+
+
 @job
 def stream_session_late_audit(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Messages the green session jobs dropped as late, with the watermark that dropped them."""
@@ -401,13 +392,26 @@ def start_position(spark: SparkSession, folder: str, started_at: str) -> Column:
     return F.col("kafka_timestamp") >= F.lit(spark.read.parquet(path).collect()[0][0])
 
 
+def copy_stream(rows: DataFrame, folder: str):
+    """Append a stream's rows to the Parquet table ``<folder>/table``; drains the input and stops.
+
+    The file sink logs the files of each finished batch in the table, and readers take only
+    those, so neither a restart nor a lost executor adds a row twice.
+    """
+    query = (rows.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
+             .option("checkpointLocation", f"{folder}/_checkpoint").start(f"{folder}/table"))
+    query.awaitTermination()
+    return query
+
+
 def _copy_job(spark, root, topic, columns, folder, label, started_at=None):
     folder = _job_folder(spark, folder, label)
-    stream = message_stream(spark, root).where(F.col("topic") == topic)
+    stream = message_stream(spark, root)
     if started_at is not None:
         stream = stream.where(start_position(spark, folder, started_at))
-    run_stream(stream, AppendBatchHandler(topic, folder, columns), f"{folder}/_checkpoint")
-    return appended_table(spark, folder)
+    rows = M.decode(stream, topic).select(*columns)
+    copy_stream(rows, folder)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
 @job
