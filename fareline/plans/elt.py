@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from fareline.functions.columns import ntz_literal
 from fareline.operators import checks as C
 from fareline.operators.trips import dedupe, label_payment, staging_trips
+from fareline.plans.trip_reports import STAGING_ROWS_SQL
 from fareline.session import job, scratch_path
 from fareline.sinks import tables as T
 from fareline.sources.tables import (TAXI_TYPES, no_trips, read_monthly_files, read_table, report_missing,
@@ -313,6 +314,24 @@ def report_checks(spark: SparkSession, root: str) -> DataFrame:
     return report_checks_of(daily_report(staged_rows(*read_sources(spark, root))))
 
 
+@job
+def staging_row_balance(spark: SparkSession, root: str) -> DataFrame:
+    """What staging does with the raw trips of each day and taxi type.
+
+    Each raw trip is staged, lacks a vendor or gave way to another row with its key.
+    """
+    day = ["taxi_type", F.to_date("pickup_datetime").alias("pickup_date")]
+    yellow, green, _ = read_sources(spark, root)
+    trips = staging_trips(yellow, green)
+    raw = trips.groupBy(*day).agg(F.count(F.lit(1)).alias("raw_trips"),
+                                  F.count_if(F.col("vendor_id").isNull()).alias("without_vendor"))
+    staged = dedupe(trips.where(F.col("vendor_id").isNotNull())).groupBy(*day).agg(F.count(F.lit(1)).alias("staged_trips"))
+    counts = raw.unionByName(staged, allowMissingColumns=True).groupBy("taxi_type", "pickup_date").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("raw_trips", "without_vendor", "staged_trips")])
+    return counts.select("taxi_type", "pickup_date", "raw_trips", "without_vendor",
+                         F.expr("raw_trips - without_vendor - staged_trips").alias("duplicates"), "staged_trips")
+
+
 def _key_text(cols: list[str]):
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
@@ -434,7 +453,6 @@ def custom_sql_checks(spark: SparkSession, root: str, checks: list[tuple[str, st
 # windows, over tables named as the inputs; the test suite runs them on DuckDB.
 
 def _staged_sql(where: str = "", label_on: str = "payment_type") -> str:
-    from fareline.plans.trip_reports import STAGING_ROWS_SQL
     return f"""
 WITH s AS (SELECT * FROM ({STAGING_ROWS_SQL}) WHERE vendor_id IS NOT NULL {where}),
 d AS (SELECT * FROM s
@@ -469,6 +487,22 @@ DAILY_REPORT_ALL_SQL = _report_sql(STAGE_TRIPS_ALL_SQL)
 DAILY_REPORT_VENDOR_LABEL_SQL = _report_sql(
     _staged_sql(_window(DEFAULT_START, DEFAULT_END), label_on="vendor_id"))
 
+STAGING_ROW_BALANCE_SQL = f"""
+WITH s AS ({STAGING_ROWS_SQL}),
+k AS (SELECT taxi_type, pickup_datetime,
+             row_number() OVER (PARTITION BY pickup_datetime, dropoff_datetime, vendor_id, trip_distance
+                                ORDER BY taxi_type NULLS LAST) AS place
+      FROM s WHERE vendor_id IS NOT NULL)
+SELECT taxi_type, CAST(pickup_datetime AS DATE) AS pickup_date, CAST(SUM(raw) AS BIGINT) AS raw_trips,
+       CAST(SUM(without_vendor) AS BIGINT) AS without_vendor, CAST(SUM(duplicate) AS BIGINT) AS duplicates,
+       CAST(SUM(staged) AS BIGINT) AS staged_trips
+FROM (SELECT taxi_type, pickup_datetime, 1 AS raw, 1 AS without_vendor, 0 AS duplicate, 0 AS staged
+      FROM s WHERE vendor_id IS NULL
+      UNION ALL
+      SELECT taxi_type, pickup_datetime, 1, 0, CAST(place > 1 AS INT), CAST(place = 1 AS INT) FROM k)
+GROUP BY 1, 2
+"""
+
 STAGED_TRIPS_CHECKS_SQL = f"""
 WITH s AS ({STAGE_TRIPS_WINDOW_SQL})
 SELECT 'not_null' AS "check", 'pickup_datetime' AS "column",

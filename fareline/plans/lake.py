@@ -9,7 +9,7 @@ from fareline.operators import checks as C
 from fareline.session import job, scratch_path
 from fareline.sinks import tables as T
 from fareline.sources.tables import (
-    TAXI_TYPES, read_table, report_missing, scan_month_range,
+    TAXI_TYPES, read_monthly_files, read_table, report_missing, scan_month_range, union_by_name,
 )
 
 
@@ -98,6 +98,39 @@ def ingest_trips_append(spark: SparkSession, root: str, start: str = "2024-03-01
     return spark.read.parquet(target)
 
 
+NUMBERS = ("int", "bigint", "float", "double")
+
+
+def ingest_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Append every readable monthly Parquet file of a folder to an ingestion table.
+
+    Rows are tagged with ``taxi_type``; numbers become doubles, so files of all layouts and
+    later runs fit one table. Returns one row per file: ``source_file``, ``taxi_type``, ``status``
+    (``loaded`` or ``unreadable``) and ``row_count``. A damaged file adds no row and never stops the run.
+    """
+    months = read_monthly_files(spark, folder)
+    report = spark.createDataFrame([(name, name.split("_")[0], "unreadable", 0) for name in months.unreadable],
+                                   "source_file string, taxi_type string, status string, row_count bigint")
+    if not months.trips:
+        return report
+    rows = T.materialize(union_by_name([
+        trips.select(F.lit(taxi_type).alias("taxi_type"),
+                     *[F.col(name).cast("double").alias(name) if kind in NUMBERS else name for name, kind in trips.dtypes])
+        for taxi_type, trips in months.trips.items()]), "readable-files")
+    T.append_rows(rows, table)
+    counts = rows.groupBy("source_file", "taxi_type").agg(F.count(F.lit(1)).alias("row_count"))
+    files = spark.createDataFrame([(name,) for trips in months.trips.values() for name in file_names(trips)], "source_file string")
+    loaded = files.join(counts.drop("taxi_type"), "source_file", "left").select(
+        "source_file", F.split_part("source_file", F.lit("_"), F.lit(1)).alias("taxi_type"), F.lit("loaded").alias("status"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"))
+    return loaded.unionByName(report)
+
+
+def file_names(rows: DataFrame) -> list[str]:
+    """Names of the files that a DataFrame reads."""
+    return sorted(path.rsplit("/", 1)[-1] for path in rows.inputFiles())
+
+
 # SQL statements of the lookup loads (the loaded table equals its input).
 ZONE_LOOKUP_SQL = "SELECT * FROM taxi_zones"
 PAYMENT_LOOKUP_SQL = "SELECT * FROM payment_types"

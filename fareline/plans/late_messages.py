@@ -1,12 +1,15 @@
-"""What the five-minute green counts lose to lateness, and how to get it back."""
+"""Repairs of stored windows: messages lost to lateness, and messages published twice."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.columns import tumbling_start_micros
+from fareline.operators.scans import join_null_safe
 from fareline.plans.trip_reports import upsert_windows
 from fareline.session import job, scratch_path
+from fareline.sinks.tables import materialize
 from fareline.sources.tables import read_table
 from fareline.streaming import jobs as J
 from fareline.streaming import messages as M
@@ -43,3 +46,33 @@ def five_minute_late_repair(spark: SparkSession, root: str, folder: str | None =
         *[F.sum(c).cast("bigint").alias(c) for c in ("streamed_trips", "late_trips")])
     counts = counts.withColumn("num_trips", F.col("streamed_trips") + F.col("late_trips"))
     return upsert_windows(counts, f"{folder}/repaired").where("late_trips > 0")
+
+
+@job
+def hourly_revenue_replay_repair(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Take rides that were published twice out of the stored hourly revenue; returns the repaired windows.
+
+    A message is a replay if an earlier one of the topic has the same value. The repaired table
+    lies beside the stream's own, from which counts are taken, so repeating the repair changes nothing.
+    """
+    folder = (folder or scratch_path(spark, "hourly-revenue")).rstrip("/")
+    spec, key = J.HOURLY_REVENUE, ["window_start", "PULocationID"]
+    J.start_window_job(spark, root, spec, folder)
+    stored = J.window_table(spark, folder)
+    messages = J.read_messages(spark, root)
+    place = ["kafka_partition", "kafka_offset"]
+    # Named by partition and offset, so the many copies of one value do not meet in one task.
+    first = (messages.where(F.col("topic") == spec.topic).groupBy("value")
+             .agg(F.min(F.struct(*M.ARRIVAL_ORDER)).alias("first")).select("first.kafka_partition", "first.kafka_offset")
+             .withColumn("original", F.lit(True)))
+    counted = J.mark_late(messages, spec).where("NOT late").join(first, place, "left")
+    original = F.col("original").isNotNull()
+    start = F.timestamp_micros(tumbling_start_micros(F.col("_event_us"), spec.seconds))
+    windows = counted.groupBy(start.alias("window_start"), "PULocationID").agg(
+        F.count_if(~original).alias("replayed_trips"), F.count_if(original).alias("num_trips"),
+        F.sum(F.when(original, F.col("total_amount"))).alias("total_revenue")).where("replayed_trips > 0")
+    repaired = join_null_safe(windows, stored.select(*key, F.col("num_trips").alias("streamed_trips")), key)
+    repaired = materialize(repaired.select(*key, "streamed_trips", "replayed_trips", "num_trips", "total_revenue"), "repaired")
+    upsert_windows(stored, f"{folder}/repaired")
+    upsert_windows(repaired.select(*stored.columns), f"{folder}/repaired")
+    return repaired

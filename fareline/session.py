@@ -94,6 +94,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, empty files included."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [file.getPath().toString() for file in found or []]
+
+
 def job(fn):
     """Mark a function of (spark, root, ...) as a job: it runs with the library's
     session settings (UTC wall clock, adaptive execution, dynamic overwrite)."""

@@ -9,12 +9,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.session import path_exists
+from fareline.session import list_files
 
 log = logging.getLogger(__name__)
 
@@ -97,28 +102,55 @@ def scan_month_range(spark: SparkSession, root: str, start, end,
 
 @dataclass
 class MonthlyFiles:
-    """Trips per taxi type that has a file, and the (taxi_type, month) pairs without one."""
+    """Trips per taxi type with a readable file, months without a file, and names of damaged files."""
     trips: dict[str, DataFrame]
     missing_months: DataFrame
+    unreadable: list[str]
 
 
-def read_monthly_files(spark: SparkSession, folder: str, start, end, taxi_types=TAXI_TYPES) -> MonthlyFiles:
-    """Monthly Parquet files of a folder, found by name, for the months from start to end.
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Column names and types of each Parquet file, null if its footer cannot be read."""
+    for batch in batches:
+        layouts = []
+        for path in batch.column("path").to_pylist():
+            store, inner = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+            try:
+                with store.open_input_file(inner) as file:
+                    layouts.append(str(pq.read_schema(file).remove_metadata()))
+            except (pa.ArrowInvalid, OSError):
+                layouts.append(None)
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(layouts, pa.string())], names=["path", "layout"])
 
-    Column types may differ from month to month: files are read one by one and unioned by
-    column name. ``source_file`` names the file of each trip.
+
+def read_monthly_files(spark: SparkSession, folder: str, start=None, end=None, taxi_types=TAXI_TYPES) -> MonthlyFiles:
+    """Monthly Parquet files of a folder, found by name; without start and end, all months.
+
+    Column types may differ from file to file. The executors read the footers, then all files of
+    one layout are one scan, so the plan does not grow with the months; layouts are unioned by
+    column name. A damaged file is named and skipped. ``source_file`` names the file of each trip.
     """
-    trips, missing = {}, []
-    for taxi_type in taxi_types:
-        for month in month_list(start, end):
-            name = monthly_file_name(taxi_type, month)
-            path = f"{folder.rstrip('/')}/{name}"
-            if not path_exists(spark, path):
-                missing.append((taxi_type, month))
-                continue
-            rows = spark.read.parquet(path).withColumn("source_file", F.lit(name))
-            trips[taxi_type] = union_by_name([trips[taxi_type], rows]) if taxi_type in trips else rows
-    return MonthlyFiles(trips, spark.createDataFrame(missing, "taxi_type string, month string"))
+    paths = list_files(spark, f"{folder.rstrip('/')}/*_tripdata_*.parquet")
+    found = (spark.createDataFrame([(path,) for path in paths], "path string").repartition("path")
+             .mapInArrow(_footers, "path string, layout string"))
+    files = {row.path.rsplit("/", 1)[-1]: row for row in found.collect()}
+    wanted = {name: name.split("_")[0] for name in files if name.split("_")[0] in taxi_types}
+    missing = []
+    if start is not None:
+        asked = {monthly_file_name(t, m): (t, m) for t in taxi_types for m in month_list(start, end)}
+        wanted = {name: taxi_type for name, (taxi_type, _) in asked.items() if name in files}
+        missing = [month for name, month in asked.items() if name not in files]
+    scans: dict[tuple[str, str], list[str]] = {}
+    for name, taxi_type in sorted(wanted.items()):
+        if files[name].layout is not None:
+            scans.setdefault((taxi_type, files[name].layout), []).append(files[name].path)
+    trips: dict[str, DataFrame] = {}
+    for (taxi_type, _), paths in scans.items():
+        rows = spark.read.parquet(*paths).withColumn("source_file", F.col("_metadata.file_name"))
+        trips[taxi_type] = union_by_name([trips[taxi_type], rows]) if taxi_type in trips else rows
+    unreadable = sorted(name for name in wanted if files[name].layout is None)
+    for name in unreadable:
+        log.warning("%s: damaged file skipped", name)
+    return MonthlyFiles(trips, spark.createDataFrame(missing, "taxi_type string, month string"), unreadable)
 
 
 def no_trips(spark: SparkSession, taxi_type: str) -> DataFrame:

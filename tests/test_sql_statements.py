@@ -27,6 +27,7 @@ CASES = [
     (lake.zone_lookup_load, lake.ZONE_LOOKUP_SQL),
     (lake.payment_lookup_seed, lake.PAYMENT_LOOKUP_SQL),
     (elt.stage_trips_window, elt.STAGE_TRIPS_WINDOW_SQL),
+    (elt.staging_row_balance, elt.STAGING_ROW_BALANCE_SQL),
     (elt.stage_trips_full_refresh, elt.STAGE_TRIPS_ALL_SQL),
     (elt.daily_trips_report, elt.DAILY_REPORT_WINDOW_SQL),
     (elt.elt_window_run, elt.DAILY_REPORT_WINDOW_SQL),
