@@ -339,7 +339,7 @@ def _key_text(cols: list[str]):
 @job
 def primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Declared keys of the staged trips and the report that occur more than once."""
-    staged = staged_rows(*read_sources(spark, root))
+    staged = T.materialize(staged_rows(*read_sources(spark, root)), "staged")
     report = daily_report(staged)
     parts = []
     for name, df, key in (("staged_trips", staged, DECLARED_STAGED_KEY),

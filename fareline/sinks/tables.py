@@ -52,14 +52,12 @@ def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
 
 
 def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Range-partition rows by the output partition columns before a partitioned write.
+    """Deal rows by the output partition columns before a partitioned write.
 
-    Each task then holds a contiguous, evenly sized range of partition values,
-    so a table partition gets few files and a hot partition value is split over
-    several tasks instead of landing in one.
+    Adaptive execution then splits a hot partition value over several tasks and joins small
+    ones, from the sizes it has seen: nothing is sampled, so nothing is computed twice.
     """
-    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(*[F.col(c) for c in partition_by], tiebreak)
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,

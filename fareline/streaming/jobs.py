@@ -439,13 +439,10 @@ def stream_green_rides_copy(spark: SparkSession, root: str, folder: str | None =
 def ride_message_decode(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Strict status of every message; non-ok messages are written to a quarantine."""
     folder = _job_folder(spark, folder, "message-quarantine")
-    messages = read_messages(spark, root)
-    status = M.classify(messages)
-    bad = (messages.join(status.where(F.col("status") != "ok"),
-                         ["topic", "kafka_partition", "kafka_offset"], "left_semi")
-           .join(status, ["topic", "kafka_partition", "kafka_offset"]))
-    T.replace_table(bad, f"{folder}/quarantine")
-    return status
+    judged = T.materialize(read_messages(spark, root).withColumn("status", M.status())
+                           .withColumn("value", F.when(F.col("status") != "ok", F.col("value"))), "judged-messages")
+    T.replace_table(judged.where(F.col("status") != "ok"), f"{folder}/quarantine")
+    return judged.select("topic", "kafka_partition", "kafka_offset", "status")
 
 
 @job

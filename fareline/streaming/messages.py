@@ -63,11 +63,11 @@ def object_keys(text: Column) -> Column:
     return F.map_keys(F.when(F.size(items) == 2, F.get(items, F.lit(0))))
 
 
-def classify(messages: DataFrame) -> DataFrame:
-    """Strict status per message, first rule that applies: ``not_json`` (not a
+def status() -> Column:
+    """Strict status of a message, first rule that applies: ``not_json`` (not a
     JSON object), ``missing_key``, ``extra_key`` (names are case-sensitive) or ``ok``."""
     keys = object_keys(value_text())
-    status = F.lit("ok")
+    found = F.lit("ok")
     for topic, fields in TOPIC_FIELDS.items():
         expected = F.array(*[F.lit(name) for name, _ in fields])
         topic_status = (
@@ -75,8 +75,13 @@ def classify(messages: DataFrame) -> DataFrame:
             .when(F.size(F.array_except(expected, keys)) > 0, F.lit("missing_key"))
             .when(F.size(F.array_except(keys, expected)) > 0, F.lit("extra_key"))
             .otherwise(F.lit("ok")))
-        status = F.when(F.col("topic") == topic, topic_status).otherwise(status)
-    return messages.select("topic", "kafka_partition", "kafka_offset", status.alias("status"))
+        found = F.when(F.col("topic") == topic, topic_status).otherwise(found)
+    return found
+
+
+def classify(messages: DataFrame) -> DataFrame:
+    """The status of each message, under its topic, partition and offset."""
+    return messages.select("topic", "kafka_partition", "kafka_offset", status().alias("status"))
 
 
 def _number(text: Column) -> Column:
