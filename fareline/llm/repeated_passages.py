@@ -157,9 +157,11 @@ def _open_ends(texts: DataFrame, runs: DataFrame, length: int, scratch: Scratch)
     """Repeated strings inside runs that occur once: ``head``, ``run`` and ``at`` (place in the run)."""
     mixed = runs.groupBy("head").agg(F.min("run").alias("a"), F.max("run").alias("b")).where("a != b").select("head")
     listed = materialize(runs.join(mixed, "head").groupBy("text_key").agg(
-        F.collect_list(F.struct("start", "size", "place", "head", "run")).alias("runs")), "suffix-open")
-    cells = scratch.write(_string_hashes(texts.join(_sized(listed, BROADCAST_TEXTS), "text_key").select("text", "runs"),
-                                         length), "suffix-strings")
+        F.collect_list(F.struct("start", "size", "place", "head", "run")).alias("runs"))
+                         # Of equal texts one is enough.
+                         .join(texts.groupBy("text_key").agg(F.min("row").alias("row")), "text_key"), "suffix-open")
+    cells = scratch.write(_string_hashes(texts.join(_sized(listed, BROADCAST_TEXTS), ["text_key", "row"])
+                                         .select("text", "runs"), length), "suffix-strings")
     # Equal strings have equal heads, so two hashes decide.
     cores = materialize(cells.groupBy("head", "core").agg(F.min("run").alias("a"), F.max("run").alias("b"))
                         .where("a != b").select("head", "core"), "suffix-cores")
@@ -201,8 +203,8 @@ def _cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
 def repeated_ranges(texts: DataFrame, length: int = LENGTH, head: int = HEAD, batches: int = BATCHES) -> DataFrame:
     """Where repeated strings start: ``text_key`` and ``ranges`` of ``first`` to ``last`` start.
 
-    ``texts`` has ``text_key``, a name of the text, and ``text``. Texts without a repeated
-    string have no row.
+    ``texts`` has ``text_key``, a name of the text, ``row``, a number that tells most rows of
+    equal texts apart, and ``text``. Texts without a repeated string have no row.
     """
     scratch = Scratch(texts.sparkSession)
     suffixes = scratch.write(suffix_runs(texts, length, head), "suffixes")
@@ -242,7 +244,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     repeated rows are repeats of each other, so both lose all such strings.
     """
     texts = text_rows(docs).withColumn("text_key", F.xxhash64("text"))
-    ranges = materialize(repeated_ranges(texts.select("text_key", "text"), length, HEAD * length // LENGTH), "repeated-ranges")
+    row = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    ranges = materialize(repeated_ranges(texts.select("text_key", row.alias("row"), "text"), length, HEAD * length // LENGTH), "repeated-ranges")
     # Texts without such strings need not move to meet their ranges.
     names = _sized(ranges.select("text_key"), BROADCAST_NAMES)
     kinds = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
