@@ -33,9 +33,9 @@ BATCHES = 4   # parts in which a whole table enters the index
 
 CELLS = 16    # a string's length is so many times the number of neighbours ruled out together
 
-# Lists of names up to these lengths are sent to every task; beyond them both sides are shuffled.
+# Lists of names and of runs (56 bytes each) up to these lengths are sent to every task; beyond them both sides are shuffled.
 BROADCAST_NAMES = 2_000_000
-BROADCAST_TEXTS = 200_000
+BROADCAST_RUNS = 2_000_000
 _PLACE_BITS = np.uint64(31)
 _BLOCK = 1 << 17
 
@@ -160,8 +160,12 @@ def _open_ends(texts: DataFrame, runs: DataFrame, length: int, scratch: Scratch)
         F.collect_list(F.struct("start", "size", "place", "head", "run")).alias("runs"))
                          # Of equal texts one is enough.
                          .join(texts.groupBy("text_key").agg(F.min("row").alias("row")), "text_key"), "suffix-open")
-    cells = scratch.write(_string_hashes(texts.join(_sized(listed, BROADCAST_TEXTS), ["text_key", "row"])
-                                         .select("text", "runs"), length), "suffix-strings")
+    name = ["text_key", "row"]
+    if (listed.agg(F.sum(F.size("runs"))).first()[0] or 0) <= BROADCAST_RUNS:
+        opened = texts.join(F.broadcast(listed), name)
+    else:  # only texts with such runs move
+        opened = texts.join(_sized(listed.select(*name), BROADCAST_NAMES), name, "left_semi").join(listed, name)
+    cells = scratch.write(_string_hashes(opened.select("text", "runs"), length), "suffix-strings")
     # Equal strings have equal heads, so two hashes decide.
     cores = materialize(cells.groupBy("head", "core").agg(F.min("run").alias("a"), F.max("run").alias("b"))
                         .where("a != b").select("head", "core"), "suffix-cores")
