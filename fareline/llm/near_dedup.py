@@ -7,7 +7,8 @@ are gathered into clusters, and within a cluster every link is decided on the fu
 shingles, so a shared key alone never joins two texts.
 
 No step emits the pairs of a group: texts of one key form a star, and a cluster is compared
-block by block, each block handing on a spanning forest of its links.
+block by block, each block handing on a spanning forest of its links. Sets that are connected
+within their blocks are not compared again across blocks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.components import connected_components
@@ -182,11 +183,13 @@ def _compare(percent: int):
     return run
 
 
-def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between the sets of each cluster, reduced to spanning forests."""
-    members = materialize(clusters.join(sets.select("node", "row", "n_shingles"), "node"), "near-members")
-    chosen = members.select("row").distinct()
-    chosen = F.broadcast(chosen) if members.count() <= BROADCAST_ROWS else chosen
+def _compared(docs: DataFrame, dealt: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between sets that share a block of ``cluster``, ``i`` and ``j``, reduced to a spanning forest per block.
+
+    ``dealt`` has a row per set and block: ``node``, ``row`` (a document with that set) and the block.
+    """
+    chosen = dealt.select("row").distinct()
+    chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
 
     def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
         nodes, bodies = [], []
@@ -198,17 +201,52 @@ def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, size: int, per
                                           names=["node", "hashes"])
 
     full = map_batches(docs.join(chosen, "row", "left_semi"), hashes, "node long, hashes binary")
-    blocks = (members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-              .select("component", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    dealt = (members.join(blocks, "component").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", F.col("component").alias("cluster"), F.least("own", "other").alias("i"),
-                     F.greatest("own", "other").alias("j")))
-    return (full.join(dealt, "node").repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
+    return (full.join(dealt.drop("row"), "node").repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
             .mapInArrow(_compare(percent), "a long, b long"))
 
 
+def _blocks(total: Column) -> Column:
+    return F.ceil(total / BLOCK_SHINGLES).cast("int")
+
+
+def _across_blocks(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Deal the sets of large clusters so that all sets meet that are not yet known to be connected.
+
+    The largest connected part of a cluster needs no comparison with itself: each of its sets
+    meets only the others, which are few where a cluster holds copies of one text.
+    """
+    parts = connected_components(linked.join(members.select(F.col("node").alias("a")), "a", "left_semi"))
+    members = (members.join(parts.withColumnRenamed("component", "part"), "node", "left")
+               .withColumn("part", F.coalesce("part", "node")))
+    sizes = (members.groupBy("cluster", "part").agg(F.sum("n_shingles").alias("total")).groupBy("cluster")
+             .agg(F.max_by("part", F.struct("total", "part")).alias("main"), F.max("total").alias("most"),
+                  F.sum("total").alias("all")).where("most < all")
+             .select("cluster", "main", _blocks(F.col("most")).alias("inner"),
+                     _blocks(F.col("all") - F.col("most")).alias("outer")))
+    # Blocks of the main part come first, then those of all other sets.
+    main, name = F.col("part") == F.col("main"), F.xxhash64("node")
+    own = F.when(main, F.pmod(name, "inner")).otherwise(F.col("inner") + F.pmod(name, "outer")).cast("int")
+    others = F.sequence(F.when(main, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    return (members.join(sizes, "cluster").withColumn("own", own)
+            .withColumn("other", F.explode(F.array_remove(others, F.col("own"))))
+            .select("node", "row", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
+def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that connect the sets of each cluster: first within blocks, then across those of large clusters."""
+    members = materialize(clusters.withColumnRenamed("component", "cluster")
+                          .join(sets.select("node", "row", "n_shingles"), "node"), "near-members")
+    blocks = members.groupBy("cluster").agg(_blocks(F.sum("n_shingles")).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    dealt = members.join(blocks, "cluster").select("node", "row", "cluster", own.alias("i"), own.alias("j"))
+    inside = materialize(_compared(docs, dealt, size, percent), "near-links")
+    large = materialize(members.join(blocks.where("blocks > 1"), "cluster", "left_semi"), "near-large")
+    if large.isEmpty():
+        return inside
+    across = materialize(_across_blocks(large, inside), "near-blocks")
+    return inside.union(_compared(docs, across, size, percent))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose shingle sets overlap by at least ``percent`` of their union.
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from fareline.llm import near_dedup, repeated_passages
 from fareline.llm.decontaminate import find_benchmark_passages
 from fareline.llm.exact_dedup import RadixTrie, exact_duplicates
 from fareline.llm.license_scan import scan_licenses
@@ -88,6 +89,24 @@ def test_near_duplicates_equal_pairwise_comparison(spark, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_a_cluster_in_many_blocks(spark, monkeypatch):
+    # Texts made up for the test: a chain of overlapping texts, copies with one word changed, and texts that
+    # share keys with these but too few shingles.
+    rng, words = random.Random(7), [f"w{i}" for i in range(300)]
+    texts = [" ".join(words[start:start + 100]) for start in range(0, 120, 4)]
+    for share in (2, 2, 2, 9, 9, 12):
+        changed = words[:100]
+        for place in rng.sample(range(100), share):
+            changed[place] = f"x{rng.random()}"
+        texts.append(" ".join(changed))
+    rows = [(i, text, "h") for i, text in enumerate(rng.sample(texts, len(texts)))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    whole = _sorted(near_duplicates(docs, words=3, percent=85), "doc_id", "component_id")
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 450)
+    assert _sorted(near_duplicates(docs, words=3, percent=85), "doc_id", "component_id") == whole
+    assert 1 < len({component for _, component in whole}) < len(rows)
+
+
 def test_near_duplicates_link_through_texts_without_identifier(spark):
     words = [f"w{i}" for i in range(110)]
     chain = [(i, " ".join(words[start:start + 100]), "h") for i, start in ((1, 0), (None, 5), (2, 10))]
@@ -95,7 +114,7 @@ def test_near_duplicates_link_through_texts_without_identifier(spark):
     assert {r["component_id"] for r in got.collect()} == {1}
 
 
-def test_repeated_passages_equal_a_search_of_all_strings(spark, empty):
+def test_repeated_passages_equal_a_search_of_all_strings(spark, empty, monkeypatch):
     rows, length = _rows(4, ["ab", "ba" * 6, "é", "x" * 30, "aab"], longest=9), 20
     bodies = [(doc_id, (text or "").encode()) for doc_id, text, _ in rows]
     seen = Counter(b[i:i + length] for _, b in bodies for i in range(len(b) - length + 1))
@@ -109,6 +128,11 @@ def test_repeated_passages_equal_a_search_of_all_strings(spark, empty):
     got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), length)
     assert _sorted(got, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == sorted(want)
     assert remove_repeated_passages(empty).count() == 0
+    # The same result where the lists are too long to be sent to every task.
+    monkeypatch.setattr(repeated_passages, "BROADCAST_RUNS", 0)
+    monkeypatch.setattr(repeated_passages, "BROADCAST_NAMES", 0)
+    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), length)
+    assert _sorted(got, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == sorted(want)
 
 
 def test_benchmark_passages_equal_a_search_of_all_windows(spark, empty):
