@@ -11,11 +11,12 @@ table (one row per segment) is ordered as a whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``cols`` where null matches null (``<=>``), keeping one copy of ``cols``.
@@ -81,6 +82,12 @@ def range_segments(df: DataFrame, order: list[str], partition: list[str] | None
     bounds = sorted(set(df.approxQuantile("_segment_key", probabilities, 0.1 / n))) if n > 1 else []
     if not bounds:
         return df.withColumn(output, F.lit(0)).drop("_segment_key")
-    edges = F.array(*[F.lit(float(b)) for b in bounds])
-    segment = F.size(F.filter(edges, lambda b: b <= F.col("_segment_key")))
-    return df.withColumn(output, segment).drop("_segment_key")
+    # Bounds are searched in two steps: first every step-th one, then those up to the next of them.
+    step = math.isqrt(len(bounds))
+
+    def passed(edges: Column) -> Column:
+        return F.size(F.filter(edges, lambda b: b <= F.col("_segment_key")))
+
+    df = df.withColumn("_passed", passed(F.lit(bounds[step - 1::step])) * step)
+    segment = F.col("_passed") + passed(F.slice(F.lit(bounds), F.col("_passed") + 1, step))
+    return df.withColumn(output, segment).drop("_segment_key", "_passed")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import parse_event_time, tumbling_start_micros
-from fareline.operators.scans import join_null_safe, range_segments, running_max
+from fareline.operators.scans import join_null_safe, running_max
 from fareline.operators.windows import merge_buckets, session_buckets, sessions_from_buckets
 from fareline.session import job, passing_scratch, path_exists, scratch_path
 from fareline.sinks import tables as T
@@ -38,6 +38,7 @@ from fareline.streaming import messages as M
 log = logging.getLogger(__name__)
 
 _US = 1_000_000
+SEGMENT_OFFSETS = 1_000_000  # messages of a topic partition that are put in order together
 COMMIT_SCHEMA = "batch_id bigint, max_event_us bigint, late_messages bigint"
 MESSAGE_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, "
                   "kafka_timestamp timestamp, key binary, value binary")
@@ -449,26 +450,19 @@ def ride_message_decode(spark: SparkSession, root: str, folder: str | None = Non
 def message_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: messages, undecoded ones, out-of-order arrivals and the
     largest arrival delay beyond event time (seconds)."""
-    messages = read_messages(spark, root)
-    parts = []
-    for topic in (M.RIDES, M.GREEN):
-        decoded = M.decode(messages, topic).withColumn("_event_us", F.unix_micros("event_time"))
-        order = ["kafka_offset"]
-        seg = range_segments(decoded, order, ["topic", "kafka_partition"], output="_segment")
-        scanned = running_max(seg, "_event_us", order, "_segment", ["topic", "kafka_partition"],
-                              exclusive=True, output="_earlier")
-        late = (F.col("_earlier").isNotNull()
-                & (F.col("_event_us") < F.col("_earlier") - F.lit(M.WATERMARK_DELAY_SECONDS * _US)))
-        delay = (F.unix_micros("kafka_timestamp") - F.col("_event_us")) / F.lit(float(_US))
-        decoded_stats = scanned.groupBy("topic", "kafka_partition").agg(
-            F.count(F.lit(1)).alias("_decoded"), F.count_if(late).alias("out_of_order"),
-            F.max(delay).alias("max_delay_seconds"))
-        counts = (messages.where(F.col("topic") == topic).groupBy("topic", "kafka_partition")
-                  .agg(F.count(F.lit(1)).alias("messages")))
-        stats = counts.join(decoded_stats, ["topic", "kafka_partition"], "left")
-        parts.append(stats.withColumn(
-            "undecoded", F.col("messages") - F.coalesce("_decoded", F.lit(0))).drop("_decoded"))
-    out = parts[0].unionByName(parts[1])
-    return out.select("topic", "kafka_partition", "messages", "undecoded",
-                      F.coalesce("out_of_order", F.lit(0)).cast("bigint").alias("out_of_order"),
-                      "max_delay_seconds")
+    messages, partition = read_messages(spark, root), ["topic", "kafka_partition"]
+    decoded = [M.decode(messages, topic).select(*partition, "kafka_offset", F.unix_micros("kafka_timestamp").alias("arrived"),
+                                                F.unix_micros("event_time").alias("happened")) for topic in (M.RIDES, M.GREEN)]
+    # Offsets only grow within a topic partition, so blocks of offsets cut it in arrival order.
+    segment = F.coalesce(F.floor(F.col("kafka_offset") / SEGMENT_OFFSETS), F.lit(-1))
+    times = T.materialize(decoded[0].union(decoded[1]).withColumn("segment", segment), "event-times")
+    scanned = running_max(times, "happened", ["kafka_offset"], "segment", partition, exclusive=True, output="earlier")
+    late = F.col("happened") < F.col("earlier") - F.lit(M.WATERMARK_DELAY_SECONDS * _US)
+    stats = scanned.groupBy(*partition).agg(
+        F.count(F.lit(1)).alias("decoded"), F.count_if(late).alias("out_of_order"),
+        F.max((F.col("arrived") - F.col("happened")) / F.lit(float(_US))).alias("max_delay_seconds"))
+    counts = (messages.where(F.col("topic").isin(M.RIDES, M.GREEN)).groupBy(*partition)
+              .agg(F.count(F.lit(1)).alias("messages")))
+    return join_null_safe(counts, stats, partition, "left").select(
+        *partition, "messages", (F.col("messages") - F.coalesce("decoded", F.lit(0))).alias("undecoded"),
+        F.coalesce("out_of_order", F.lit(0)).cast("bigint").alias("out_of_order"), "max_delay_seconds")

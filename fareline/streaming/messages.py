@@ -50,17 +50,25 @@ def value_text(value: str = "value") -> Column:
     return F.col(value).cast("string")
 
 
-def object_keys(text: Column) -> Column:
-    """Keys of a JSON object, null when the text is not a JSON object.
+def _list_items(text: Column) -> Column:
+    """The text and an empty object as items of a JSON list, each a map; null when this is not JSON.
 
-    Parsed as a map so that objects holding ``NaN`` (as Python producers write
+    Parsed as maps so that objects holding ``NaN`` (as Python producers write
     it) still count as objects; a byte-order mark, truncated text, single quotes
     or text after the object do not. The parser stops at the end of a value, so
     the text is read as the first of two list items, which shows what follows it.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<map<string,string>>",
-                        {"allowSingleQuotes": "false"})
-    return F.map_keys(F.when(F.size(items) == 2, F.get(items, F.lit(0))))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<map<string,string>>",
+                       {"allowSingleQuotes": "false"})
+
+
+def _only_item(items: Column) -> Column:
+    return F.when(F.size(items) == 2, F.get(items, F.lit(0)))
+
+
+def object_keys(text: Column) -> Column:
+    """Keys of a JSON object, null when the text is not a JSON object."""
+    return F.map_keys(_only_item(_list_items(text)))
 
 
 def status() -> Column:
@@ -103,17 +111,12 @@ def decode(messages: DataFrame, topic: str, keep_meta: bool = True) -> DataFrame
 
     Messages that are not JSON objects or have no event time are skipped.
     """
-    fields = TOPIC_FIELDS[topic]
-    text = value_text()
-    record = F.from_json(text, ", ".join(f"`{name}` string" for name, _ in fields))
-    df = messages.where(F.col("topic") == topic).select(
-        *(["topic", "kafka_partition", "kafka_offset", "kafka_timestamp"] if keep_meta else []),
-        object_keys(text).isNotNull().alias("_is_object"),
-        record.alias("_r"))
-    typed = [_typed(F.col("_r").getField(name), dtype).alias(name) for name, dtype in fields]
-    df = df.where("_is_object").select(
-        *(["topic", "kafka_partition", "kafka_offset", "kafka_timestamp"] if keep_meta else []),
-        *typed)
+    meta = ["topic", "kafka_partition", "kafka_offset", "kafka_timestamp"] if keep_meta else []
+    # A generated column keeps Spark from parsing the text again for each filter on a field.
+    df = (messages.where(F.col("topic") == topic)
+          .select(*meta, F.explode(F.transform(F.array(_list_items(value_text())), _only_item)).alias("_record"))
+          .where(F.col("_record").isNotNull())
+          .select(*meta, *[_typed(F.col("_record").getItem(name), dtype).alias(name) for name, dtype in TOPIC_FIELDS[topic]]))
     if topic == RIDES:
         pickup = F.col("tpep_pickup_datetime")
         event = F.when(pickup.between(*EVENT_MILLIS), F.timestamp_millis(pickup))
