@@ -61,10 +61,19 @@ def not_empty() -> Check:
     return Check("not_empty", "*")
 
 
+def violation_counts(checks: list[Check]) -> list[Column]:
+    """One named aggregate per check, to take from a table or, but for ``unique``, while writing it."""
+    return [chk.violation().cast("bigint").alias(f"c{i}") for i, chk in enumerate(checks)]
+
+
+def outcomes(checks: list[Check], counts: dict) -> list[tuple]:
+    """Result rows of checks whose ``violation_counts`` were taken while writing a table."""
+    return [(chk.kind, chk.column, counts[f"c{i}"], counts[f"c{i}"] == 0) for i, chk in enumerate(checks)]
+
+
 def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
     """All checks in one aggregate (one scan, partial aggregation), unpivoted to rows."""
-    aggs = [chk.violation().cast("bigint").alias(f"c{i}") for i, chk in enumerate(checks)]
-    wide = df.agg(*aggs)
+    wide = df.agg(*violation_counts(checks))
     rows = F.array(*[
         F.struct(F.lit(chk.kind).alias("check"), F.lit(chk.column).alias("column"),
                  F.col(f"c{i}").alias("violations"))

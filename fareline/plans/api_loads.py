@@ -85,10 +85,13 @@ def api_load_log(spark: SparkSession, root: str) -> DataFrame:
     return load_log(_pages(spark, root))
 
 
-def _require_complete(log_row: DataFrame, what: str) -> None:
-    row = log_row.select("status", "pages").collect()
-    if not row or row[0]["status"] != "loaded":
+def _complete_run(run: DataFrame, what: str) -> DataFrame:
+    """The run's row of the load log, computed once; fails if a needed page is missing."""
+    log_row = load_log(run)
+    rows = log_row.collect()
+    if not rows or rows[0]["status"] != "loaded":
         raise PageMissing(f"{what}: a page before the end has no successful response")
+    return run.sparkSession.createDataFrame(rows, log_row.schema)
 
 
 # ------------------------------------------------------------------ trips API
@@ -110,11 +113,10 @@ def load_trip_api(spark: SparkSession, root: str, run_id: str | None,
     pages = _pages(spark, root)
     run_id = run_id or default_run(pages, A.TRIPS_ENDPOINT)
     run = A.run_pages(pages, A.TRIPS_ENDPOINT, run_id)
-    log_row = load_log(run)
-    _require_complete(log_row, f"trips run {run_id}")
+    log_row = _complete_run(run, f"trips run {run_id}")
     for name, df in trip_tables(run).items():
         T.replace_table(df.withColumn("_load_id", F.lit(run_id)), f"{warehouse}/{name}")
-    T.append_rows(log_row, f"{warehouse}/_load_log")
+    T.append_rows(log_row.coalesce(1), f"{warehouse}/_load_log")
     return warehouse, run_id
 
 
@@ -201,20 +203,13 @@ def book_api_to_tables(spark: SparkSession, root: str, run_id: str | None = None
     pages = _pages(spark, root)
     run_id = run_id or default_run(pages, A.BOOKS_ENDPOINT)
     run = A.run_pages(pages, A.BOOKS_ENDPOINT, run_id)
-    log_row = load_log(run)
-    _require_complete(log_row, f"books run {run_id}")
+    log_row = _complete_run(run, f"books run {run_id}")
     tables = book_tables(run, run_id)
-    counts = []
-    for name in BOOK_TABLES:
-        T.replace_table(tables[name], f"{warehouse}/{name}")
-        counts.append(spark.read.parquet(f"{warehouse}/{name}")
-                      .agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
-    T.append_rows(log_row, f"{warehouse}/_load_log")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    rows = F.count(F.lit(1)).alias("rows")
+    counts = [(name, T.replace_table(tables[name], f"{warehouse}/{name}", measures=[rows])["rows"])
+              for name in BOOK_TABLES]
+    T.append_rows(log_row.coalesce(1), f"{warehouse}/_load_log")
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 # ---------------------------------------------------------------- SQL statements

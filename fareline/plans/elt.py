@@ -71,10 +71,12 @@ class Warehouse:
         return self.table("ingestion")
 
     def record_checks(self, results: DataFrame, table: str) -> list[tuple]:
-        """Run the checks (one aggregate pass), append the outcomes to the
-        warehouse's check log and return them. Failures are logged, not raised:
-        a failed check never removes rows."""
-        outcomes = [tuple(r) for r in results.collect()]
+        """Run the checks (one aggregate pass) and log their outcomes."""
+        return self.record_outcomes([tuple(r) for r in results.collect()], table)
+
+    def record_outcomes(self, outcomes: list[tuple], table: str) -> list[tuple]:
+        """Append check outcomes to the warehouse's check log and return them.
+        Failures are logged, not raised: a failed check never removes rows."""
         stamped = (self.spark.createDataFrame(outcomes, C.RESULT_SCHEMA)
                    .select(F.lit(table).alias("table_name"), "*",
                            F.current_timestamp().alias("checked_at")))
@@ -131,8 +133,12 @@ def read_sources(spark: SparkSession, root: str):
             read_table(spark, root, "payment_types"))
 
 
+STAGED_CHECKS = [C.not_null("pickup_datetime"), C.not_empty()]
+REPORT_CHECKS = [C.non_negative("total_trips"), C.non_negative("total_fare_amount")]
+
+
 def staged_checks(staged: DataFrame) -> DataFrame:
-    return C.run_checks(staged, [C.not_null("pickup_datetime"), C.not_empty()])
+    return C.run_checks(staged, STAGED_CHECKS)
 
 
 @job
@@ -167,11 +173,10 @@ def stage_sources(yellow: DataFrame, green: DataFrame, payment_types: DataFrame,
 def stage_all(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Full refresh of the staged table from every raw trip."""
     rows = staged_rows(*read_sources(spark, root))
-    T.replace_table(rows.withColumn("pickup_date", F.to_date("pickup_datetime")), wh.staged,
-                    partition_by=["pickup_date"])
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(wh.staged)
-    wh.record_checks(staged_checks(staged), "staged_trips")
-    return staged.select(*STAGED_COLUMNS)
+    counts = T.replace_table(rows.withColumn("pickup_date", F.to_date("pickup_datetime")), wh.staged,
+                             partition_by=["pickup_date"], measures=C.violation_counts(STAGED_CHECKS))
+    wh.record_outcomes(C.outcomes(STAGED_CHECKS, counts), "staged_trips")
+    return spark.read.schema(STAGED_SCHEMA).parquet(wh.staged).select(*STAGED_COLUMNS)
 
 
 # ---------------------------------------------------------------- report
@@ -189,8 +194,7 @@ def daily_report(staged: DataFrame) -> DataFrame:
 
 
 def report_checks_of(report: DataFrame) -> DataFrame:
-    return C.run_checks(report, [C.non_negative("total_trips"),
-                                 C.non_negative("total_fare_amount")])
+    return C.run_checks(report, REPORT_CHECKS)
 
 
 def report_window(spark: SparkSession, wh: Warehouse, start, end) -> DataFrame:
@@ -213,10 +217,9 @@ def report_window(spark: SparkSession, wh: Warehouse, start, end) -> DataFrame:
 
 def report_all(spark: SparkSession, wh: Warehouse) -> DataFrame:
     staged = spark.read.schema(STAGED_SCHEMA).parquet(wh.staged)
-    T.replace_table(daily_report(staged), wh.report)
-    report = spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
-    wh.record_checks(report_checks_of(report), "trips_report")
-    return report
+    counts = T.replace_table(daily_report(staged), wh.report, measures=C.violation_counts(REPORT_CHECKS))
+    wh.record_outcomes(C.outcomes(REPORT_CHECKS, counts), "trips_report")
+    return spark.read.schema(REPORT_SCHEMA).parquet(wh.report)
 
 
 # ---------------------------------------------------------------- ingestion

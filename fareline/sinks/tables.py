@@ -10,7 +10,7 @@ rewritten. One writer per table is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -61,16 +61,25 @@ def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  chunk_rows: int | None = None) -> None:
-    """Rebuild the whole table (also the full-refresh mode)."""
+                  chunk_rows: int | None = None, measures: list[Column] | None = None) -> dict:
+    """Rebuild the whole table (also the full-refresh mode).
+
+    ``measures`` are named aggregates over the rows, taken while they are written, so that
+    the table need not be read again for them. Their values are returned by name.
+    """
     if partition_by:
         df = clustered(df, partition_by)
+    written = Observation()
+    if measures:
+        # Observed after the last shuffle: a repeated task then counts once.
+        df = df.observe(written, *measures)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if chunk_rows:
         writer = writer.option("maxRecordsPerFile", chunk_rows)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return written.get if measures else {}
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

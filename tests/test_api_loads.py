@@ -105,6 +105,9 @@ def test_book_tables_counts_and_reload(spark, root, pages, tmp_path_factory):
     assert set(first) == set(api_loads.BOOK_TABLES)
     second = dict(api_loads.book_api_to_tables(spark, root, None, warehouse).collect())
     assert first == second
+    assert first == {name: spark.read.parquet(f"{warehouse}/{name}").count() for name in api_loads.BOOK_TABLES}
+    log = spark.read.parquet(f"{warehouse}/_load_log").collect()
+    assert len(log) == 2 and {r.status for r in log} == {"loaded"} and log[0].records >= len(docs)
 
 
 def test_load_log(spark, root, pages):

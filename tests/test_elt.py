@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fareline.operators import checks as C
 from fareline.operators.trips import dedupe, label_payment
 from fareline.plans import elt
+from fareline.sinks import tables as T
 from fareline.sources.tables import month_list
 
 
@@ -111,3 +112,22 @@ def test_window_bounds_closed_and_half_open(spark):
 def test_month_list_covers_partial_months():
     assert month_list("2024-01-15", "2024-02-10") == ["2024-01", "2024-02"]
     assert month_list("2023-12-31", "2024-01-01") == ["2023-12", "2024-01"]
+
+
+def test_checks_taken_while_writing_equal_those_of_the_stored_tables(spark, root, tmp_path):
+    wh = elt.Warehouse(spark, str(tmp_path / "warehouse"))
+    elt.stage_all(spark, root, wh)
+    elt.report_all(spark, wh)
+    logged = {(r.table_name, r.check, r.column): (r.violations, r.passed)
+              for r in spark.read.parquet(wh.table("check_results")).collect()}
+    stored = {"staged_trips": elt.staged_checks(spark.read.parquet(wh.staged)),
+              "trips_report": elt.report_checks_of(spark.read.parquet(wh.report))}
+    assert logged == {(table, r.check, r.column): (r.violations, r.passed)
+                      for table, results in stored.items() for r in results.collect()}
+
+
+def test_checks_taken_while_writing_an_empty_table(spark, tmp_path):
+    checks = elt.STAGED_CHECKS
+    empty = spark.createDataFrame([], elt.STAGED_SCHEMA)
+    counts = T.replace_table(empty, str(tmp_path / "empty"), measures=C.violation_counts(checks))
+    assert C.outcomes(checks, counts) == [("not_null", "pickup_datetime", 0, True), ("not_empty", "*", 1, False)]
