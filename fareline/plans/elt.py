@@ -478,7 +478,7 @@ def _report_sql(staged: str) -> str:
     return f"""
 SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type, payment_type_description,
        COUNT(*) AS total_trips,
-       SUM(fare_amount) AS total_fare_amount, AVG(trip_distance) AS avg_trip_distance
+       ROUND(SUM(fare_amount), 6) AS total_fare_amount, ROUND(AVG(trip_distance), 9) AS avg_trip_distance
 FROM ({staged}) GROUP BY 1, 2, 3
 """
 
