@@ -13,10 +13,11 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,26 +31,40 @@ SEQUENCE_LENGTH = 2048
 END_ID = 2
 # Sequences written as one Arrow batch.
 BATCH_ROWS = 256
-# Memory for words whose ids a Python worker remembers, and what a word takes besides its letters.
-REMEMBERED_BYTES, WORD_BYTES = 64 << 20, 150
+# Texts whose distinct words are encoded together.
+TEXTS_AT_ONCE = 2500
 # Words encoded as one text.
 WORDS_AT_ONCE = 20_000
 
 _INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 # White space before a blank may join it in one token, so such texts are cut only at other blanks.
-_BLANK_RUN = re.compile(r"\s ")
+_SPACE = r"[\s\v\x1c-\x1f\x{85}\pZ]"
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\xaa\xb5\xba")
 _encoders: dict[str, WordEncoder] = {}
 
 
-def _memory(words: Collection[str]) -> int:
-    return sum(map(len, words)) + WORD_BYTES * len(words)
+class Pieces:
+    """Token ids of several strings, one after another, and where each begins (one more than strings)."""
+
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray):
+        self.ids, self.bounds = ids, bounds
+
+    @staticmethod
+    def chain(parts: list[Pieces]) -> Pieces:
+        sizes = np.concatenate([np.diff(part.bounds) for part in parts])
+        return Pieces(np.concatenate([part.ids for part in parts]), np.append(0, np.cumsum(sizes)))
+
+    def take(self, places: np.ndarray) -> Pieces:
+        """The strings at ``places``, in that order."""
+        begin = self.bounds[places]
+        bounds = np.append(0, np.cumsum(self.bounds[places + 1] - begin))
+        return Pieces(self.ids[np.repeat(begin - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])], bounds)
 
 
 class WordEncoder:
-    """A byte-level tokenizer that encodes each distinct word once.
+    """A byte-level tokenizer that encodes each distinct word of a group of texts once.
 
     Its merges never cross the start of a word (a blank after a non-blank character), so the
     ids of a text are those of its words in order. Strings with an id of their own, such as an
@@ -60,62 +75,93 @@ class WordEncoder:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(map(re.escape, added))) if added else None
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         blank, = {self.tokenizer.id_to_token(i)[0] for i in self.tokenizer.encode(" ").ids}
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that begin with a blank
         self.opens[[i for token, i in vocabulary.items() if token.startswith(blank)]] = True
-        self.words: dict[str, bytes] = {}  # each without the blank before it
-        self.size = 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 16-bit ids of each text."""
-        heads, tails = [], []
-        for text in texts:
-            if self.added and self.added.search(text):
-                head, *tail = [text]
-            elif _BLANK_RUN.search(text):
-                head, *tail = _WORD_START.split(text)
-                tail = [part[1:] for part in tail]
-            else:
-                head, *tail = text.split(" ")
-            heads.append(head)
-            tails.append(tail)
-        present = set().union(*tails)
-        if self.size > REMEMBERED_BYTES:
-            # Words that are met now are likely to come again.
-            self.words = {word: self.words[word] for word in present & self.words.keys()}
-            self.size = _memory(self.words)
-        self._learn(present.difference(self.words))
-        find = self.words.__getitem__
-        return [head + b"".join(map(find, tail)) for head, tail in zip(self._encode_each(heads), tails)]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(encoded.ids, "<u2").tobytes()
-                for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, missing: set[str]) -> None:
-        """Encode words, many as one text: each begins where a token begins with a blank.
 
-        Marks after letters are tokens of their own, so such words are put together from both.
-        """
-        runs = [word for word in missing if " " in word]
-        self.words.update(zip(runs, self._encode_each([" " + word for word in runs])))
-        stems = {word: stem for word in missing.difference(runs)
-                 if (stem := word.rstrip(_MARKS)) != word and _LETTERS.fullmatch(stem)}
-        words = list(missing.difference(runs, stems).union(stems.values()).difference(self.words))
-        for first in range(0, len(words), WORDS_AT_ONCE):
-            group = words[first:first + WORDS_AT_ONCE]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian 16-bit ids of each text; there are no null texts."""
+        lists = pc.split_pattern(texts, " ")
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        runs = pc.match_substring_regex(texts, _SPACE + " ").to_numpy(zero_copy_only=False)
+        odd = np.flatnonzero(whole | runs)
+        counts = pc.list_value_length(lists).to_numpy().astype(np.int64)
+        words = lists.flatten()
+        if len(odd):
+            # These texts are cut in another way; their words follow those of all others.
+            cut = []
+            for i in odd:
+                head, *tail = [texts[i].as_py()] if whole[i] else _WORD_START.split(texts[i].as_py())
+                cut.append([head, *(part[1:] for part in tail)])
+            kept = np.ones(len(texts), bool)
+            kept[odd] = False
+            words = pa.concat_arrays([words.filter(pa.array(np.repeat(kept, counts))),
+                                      pa.array([word for part in cut for word in part], words.type)])
+            counts = np.concatenate([counts[kept], [len(part) for part in cut]]).astype(np.int64)
+            order = np.concatenate([np.flatnonzero(kept), odd])
+        else:
+            order = np.arange(len(texts))
+        bounds = np.append(0, np.cumsum(counts))
+        # The first word of a text has no blank before it.
+        first = np.zeros(len(words), bool)
+        first[bounds[:-1]] = True
+        tails = words.filter(pa.array(~first)).dictionary_encode()
+        places = np.empty(len(words), np.int64)
+        places[~first] = tails.indices.to_numpy()
+        places[first] = len(tails.dictionary) + np.arange(len(texts))
+        pieces = Pieces.chain([self._encode_words(tails.dictionary), self._encode_each(words.filter(pa.array(first)))])
+        encoded: list[bytes] = [b""] * len(texts)
+        for i, begin, end in zip(order.tolist(), bounds.tolist(), bounds[1:].tolist()):
+            encoded[i] = pieces.take(places[begin:end]).ids.tobytes()
+        return encoded
+
+    def _encode_each(self, texts: pa.Array) -> Pieces:
+        ids = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        sizes = np.array([len(part) for part in ids], np.int64)
+        return Pieces(np.array([i for part in ids for i in part], "<u2"), np.append(0, np.cumsum(sizes)))
+
+    def _encode_joined(self, words: pa.Array) -> Pieces:
+        """Encode words, many as one text: each begins where a token begins with a blank."""
+        parts = [Pieces(np.zeros(0, "<u2"), np.zeros(1, np.int64))]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            group = words.slice(start, WORDS_AT_ONCE).to_pylist()
             encoded, = self.tokenizer.encode_batch_fast([" " + " ".join(group)], add_special_tokens=False)
             ids = np.array(encoded.ids, "<u2")
-            bounds = [*(2 * np.flatnonzero(self.opens[ids])).tolist(), 2 * len(ids)]
-            body = ids.tobytes()
-            self.words.update(zip(group, [body[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
-        marks = list({word[len(stem):] for word, stem in stems.items()})
-        marks = dict(zip(marks, self._encode_each(marks)))
-        self.words.update({word: self.words[stem] + marks[word[len(stem):]] for word, stem in stems.items()})
-        self.size += _memory(runs) + _memory(words) + _memory(stems)
+            bounds = np.append(np.flatnonzero(self.opens[ids]), len(ids))
+            if len(bounds) != len(group) + 1:
+                raise ValueError("the tokenizer joins words")
+            parts.append(Pieces(ids, bounds))
+        return Pieces.chain(parts)
+
+    def _encode_words(self, words: pa.Array) -> Pieces:
+        """Ids of distinct words, each with a blank before it.
+
+        Marks after letters are tokens of their own, so such words are put together from both.
+        """
+        # White space at the end of a word, or a word of blanks only, could join the next blank.
+        alone = pc.match_substring_regex(words, f"^$| |{_SPACE}$")
+        stems = pc.ascii_rtrim(words, characters=_MARKS)
+        marked = pc.and_(pc.not_equal(stems, words), pc.match_substring_regex(stems, f"^[{_LETTERS}]+$"))
+        stems = pc.if_else(marked, stems, words)
+        plain = stems.filter(pc.invert(alone)).unique()
+        single = words.filter(alone)
+        marks = pc.utf8_ltrim(words.filter(marked), characters=_LETTERS).dictionary_encode()
+        pieces = Pieces.chain([self._encode_joined(plain), self._encode_each(pc.binary_join_element_wise("", single, " ")),
+                               self._encode_each(marks.dictionary)])
+        alone, marked = (flags.to_numpy(zero_copy_only=False) for flags in (alone, marked))
+        # One or two pieces a word: itself or its letters, then its marks.
+        count = 1 + marked.astype(np.int64)
+        start = np.cumsum(count) - count
+        places = np.empty(count.sum(), np.int64)
+        places[start[~alone]] = pc.index_in(stems.filter(pa.array(~alone)), plain).to_numpy()
+        places[start[alone]] = len(plain) + np.arange(len(single))
+        places[start[marked] + 1] = len(plain) + len(single) + marks.indices.to_numpy()
+        joined = pieces.take(places)
+        return Pieces(joined.ids, joined.bounds[np.append(start, len(places))])
 
 
 def encoder(path: str) -> WordEncoder:
@@ -195,10 +241,9 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_path: str,
         encode = encoder(tokenizer_path).encode
         for batch in batches:
             writer = writer or ShardWriter(path, length)
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                writer.add(part.column("doc_id"),
-                           [ids + end for ids in encode(part.column("text").to_pylist())])
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                writer.add(part.column("doc_id"), [ids + end for ids in encode(part.column("text"))])
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({"shard": [shard], "path": [path], "n_docs": [writer.documents],
